@@ -14,6 +14,10 @@ from zoneflow.operators.enrich import KEY
 from zoneflow.operators.medals import medal_kind
 
 
+# Category standing for a missing sport or sex.
+MISSING = "(missing)"
+
+
 def athlete_features(bio: DataFrame) -> DataFrame:
     """One row per athlete: mean finite height and weight over its distinct records, and its sex."""
     b = bio.filter(F.col(KEY).isNotNull()).dropDuplicates().select(
@@ -36,8 +40,8 @@ def medal_model(results: DataFrame, bio: DataFrame, max_iter: int = 50, seed: in
     data = (
         results.join(athlete_features(bio), KEY, "left")
         .withColumn("label", medal_kind().isNotNull().cast("double"))
-        .withColumn("sport_key", F.coalesce("sport", F.lit("")))
-        .withColumn("sex_key", F.coalesce("sex", F.lit("")))
+        .withColumn("sport_key", F.coalesce("sport", F.lit(MISSING)))
+        .withColumn("sex_key", F.coalesce("sex", F.lit(MISSING)))
     )
     stages = [
         StringIndexer(inputCols=["sport_key", "sex_key"], outputCols=["sport_ix", "sex_ix"], handleInvalid="keep"),

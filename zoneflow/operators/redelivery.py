@@ -3,49 +3,68 @@
 Copies of one value are walked in broker-time order (ties by partition, then
 offset); a copy is kept when no kept copy lies within the hour before it.
 Where two consecutive copies are more than an hour apart the walk starts
-afresh, so the copies are first cut into such runs with a window and only
-each run is walked, in a grouped pandas function.
+afresh, so copies are first cut into such runs with a window.  A run whose
+copies all lie within one hour of its first keeps just that first copy, which
+Spark decides on its own; only longer runs are walked, by a pandas function
+over partitions already sorted by the window, carrying the walk across Arrow
+batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.json import value_text
 
-WINDOW_SECONDS = 3600
+WINDOW_MICROS = 3600 * 1_000_000
 
+OUT_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 _OUT_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value string"
+_ORDER = ["_t", "partition", "offset"]
 
 
-def _walk(run: pd.DataFrame) -> pd.DataFrame:
-    run = run.sort_values(["_t", "partition", "offset"], kind="mergesort")
-    keep = []
-    last = None
-    for t in run["_t"].to_numpy():
-        ok = last is None or t - last > WINDOW_SECONDS * 1_000_000
-        keep.append(ok)
-        if ok:
-            last = t
-    kept = run[keep]
-    return kept[["topic", "partition", "offset", "timestamp", "value"]]
+def _walk_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    run_key = None
+    last_kept = None
+    for pdf in batches:
+        keep = np.zeros(len(pdf), dtype=bool)
+        values, runs, times = pdf["_bytes"].to_numpy(), pdf["_run"].to_numpy(), pdf["_t"].to_numpy()
+        for i in range(len(pdf)):
+            key = (values[i], runs[i])
+            if key != run_key:
+                run_key, last_kept = key, None
+            if last_kept is None or times[i] - last_kept > WINDOW_MICROS:
+                keep[i] = True
+                last_kept = times[i]
+        yield pdf.loc[keep, OUT_COLUMNS]
 
 
 def drop_redelivered(messages: DataFrame) -> DataFrame:
     """One row per kept message: topic, partition, offset, timestamp and the value as text."""
     rows = messages.select(
-        "topic", "partition", "offset", "timestamp",
-        F.col("value").alias("_bytes"),
-        (F.unix_micros("timestamp")).alias("_t"),
+        "topic", "partition", "offset", "timestamp", F.col("value").alias("_bytes"), F.unix_micros("timestamp").alias("_t")
     )
-    by_value = Window.partitionBy("_bytes").orderBy("_t", "partition", "offset")
-    gap = (F.col("_t") - F.lag("_t").over(by_value)) > WINDOW_SECONDS * 1_000_000
+    by_value = Window.partitionBy("_bytes").orderBy(*_ORDER)
+    gap = (F.col("_t") - F.lag("_t").over(by_value)) > WINDOW_MICROS
     runs = rows.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int")).withColumn(
         "_run", F.sum("_new").over(by_value.rowsBetween(Window.unboundedPreceding, 0))
     )
-    runs = runs.select(
-        "topic", "partition", "offset", "timestamp", value_text("_bytes").alias("value"), "_t", "_run", "_bytes"
+    by_run = Window.partitionBy("_bytes", "_run")
+    runs = (
+        runs.withColumn("_span", F.max("_t").over(by_run) - F.min("_t").over(by_run))
+        .withColumn("_pos", F.row_number().over(by_run.orderBy(*_ORDER)))
+        .withColumn("value", value_text("_bytes"))
+    )
+    short = runs.filter((F.col("_span") <= WINDOW_MICROS) & (F.col("_pos") == 1)).select(*OUT_COLUMNS)
+    long = (
+        runs.filter(F.col("_span") > WINDOW_MICROS)
+        .select(*OUT_COLUMNS, "_bytes", "_run", "_t")
+        .sortWithinPartitions("_bytes", "_run", *_ORDER)
+        .mapInPandas(_walk_sorted, schema=_OUT_SCHEMA)
     )
-    return runs.groupBy("_bytes", "_run").applyInPandas(_walk, schema=_OUT_SCHEMA)
+    return short.unionByName(long)
