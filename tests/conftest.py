@@ -16,6 +16,12 @@ def sf(data_dir) -> str:
     return f"{data_dir}/sf0.01"
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_sf(request, data_dir) -> str:
+    """The regular data set and a small copy with nulls, repeated rows and repeated keys."""
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

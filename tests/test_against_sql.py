@@ -18,19 +18,25 @@ def job(name):
     return getattr(jobs, name, None) or getattr(stream_jobs, name)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_dir):
+    """The regular data set, and a small copy with nulls, repeated rows and repeated keys."""
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sf):
+def duck(tables_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_sql(spark, sf, duck, name):
-    df = job(name)(spark, sf)
+def test_query_matches_sql(spark, tables_dir, duck, name):
+    df = job(name)(spark, tables_dir)
     expected = duck.execute(STATEMENTS[name]).fetchall()
     cols = [d[0] for d in duck.description]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]

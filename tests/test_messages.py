@@ -54,20 +54,20 @@ def brute_reason(raw: bytes | None):
 
 
 @pytest.fixture(scope="module")
-def messages_pd(sf):
-    return pd.read_parquet(f"{sf}/result_messages.parquet")
+def messages_pd(any_sf):
+    return pd.read_parquet(f"{any_sf}/result_messages.parquet")
 
 
-def test_permissive_decode_matches_json(spark, sf, messages_pd):
-    got = [tuple(r) for r in jobs.results_json_decode_permissive(spark, sf).collect()]
+def test_permissive_decode_matches_json(spark, any_sf, messages_pd):
+    got = [tuple(r) for r in jobs.results_json_decode_permissive(spark, any_sf).collect()]
     expected = [
         (r.topic, r.partition, r.offset, *brute_decode(r.value)) for r in messages_pd.itertuples(index=False)
     ]
     assert_same_rows(got, expected)
 
 
-def test_strict_reasons_match_json(spark, sf, messages_pd):
-    got = [tuple(r) for r in jobs.results_json_decode_strict(spark, sf).collect()]
+def test_strict_reasons_match_json(spark, any_sf, messages_pd):
+    got = [tuple(r) for r in jobs.results_json_decode_strict(spark, any_sf).collect()]
     expected = []
     for r in messages_pd.itertuples(index=False):
         reason = brute_reason(r.value)
@@ -75,10 +75,10 @@ def test_strict_reasons_match_json(spark, sf, messages_pd):
     assert_same_rows(got, expected)
 
 
-def test_dead_letters_are_all_null_decodes(spark, sf, messages_pd):
+def test_dead_letters_are_all_null_decodes(spark, any_sf, messages_pd):
     from zoneflow.streaming import jobs as stream_jobs
 
-    got = [(r.topic, r.partition, r.offset, r.raw) for r in stream_jobs.stream_dead_letter(spark, sf).collect()]
+    got = [(r.topic, r.partition, r.offset, r.raw) for r in stream_jobs.stream_dead_letter(spark, any_sf).collect()]
     expected = [
         (r.topic, r.partition, r.offset, r.value.decode("utf-8", errors="replace"))
         for r in messages_pd.itertuples(index=False)

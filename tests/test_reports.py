@@ -44,9 +44,9 @@ def brute_redelivery(msgs: pd.DataFrame):
     return kept
 
 
-def test_redelivery_matches_walk(spark, sf):
-    got = [(r.topic, r.partition, r.offset) for r in jobs.stream_dedupe_redelivered(spark, sf).collect()]
-    assert_same_rows(got, brute_redelivery(pd.read_parquet(f"{sf}/result_messages.parquet")))
+def test_redelivery_matches_walk(spark, any_sf):
+    got = [(r.topic, r.partition, r.offset) for r in jobs.stream_dedupe_redelivered(spark, any_sf).collect()]
+    assert_same_rows(got, brute_redelivery(pd.read_parquet(f"{any_sf}/result_messages.parquet")))
 
 
 def test_redelivery_long_chain(spark):
@@ -93,9 +93,9 @@ def union_find_clusters(bio: pd.DataFrame):
     return [(i, c, sizes[c]) for i, c in roots.items()]
 
 
-def test_identity_clusters_match_union_find(spark, sf, bio_pd):
-    got = [tuple(r) for r in jobs.athlete_identity_clusters(spark, sf).collect()]
-    assert_same_rows(got, union_find_clusters(bio_pd))
+def test_identity_clusters_match_union_find(spark, any_sf):
+    got = [tuple(r) for r in jobs.athlete_identity_clusters(spark, any_sf).collect()]
+    assert_same_rows(got, union_find_clusters(pd.read_parquet(f"{any_sf}/athlete_bio.parquet")))
 
 
 def test_identity_chain_needs_several_rounds(spark):
