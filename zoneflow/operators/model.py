@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -30,12 +30,14 @@ def athlete_features(bio: DataFrame) -> DataFrame:
     )
 
 
-def medal_model(results: DataFrame, bio: DataFrame, max_iter: int = 50, seed: int = 7) -> DataFrame:
-    """Train logistic regression on every result and score every result.
+def medal_model(results: DataFrame, bio: DataFrame, model_path: str, max_iter: int = 50) -> DataFrame:
+    """Train logistic regression on every result, save it, and score every result with the saved model.
 
     Label: the result carries a gold, silver or bronze medal.  Features: sport
     and sex one-hot encoded, height and weight with missing values imputed by
-    the mean.  Output: the result row, its label and the medal probability.
+    the mean.  The fitted pipeline is saved to ``model_path`` and scoring uses
+    the model read back from there.  Output: the result row, its label and
+    the medal probability.
     """
     data = (
         results.join(athlete_features(bio), KEY, "left")
@@ -50,8 +52,8 @@ def medal_model(results: DataFrame, bio: DataFrame, max_iter: int = 50, seed: in
         VectorAssembler(inputCols=["sport_vec", "sex_vec", "height_f", "weight_f"], outputCol="features"),
         LogisticRegression(maxIter=max_iter, regParam=0.01, featuresCol="features", labelCol="label"),
     ]
-    fitted = Pipeline(stages=stages).fit(data)
-    scored = fitted.transform(data)
+    Pipeline(stages=stages).fit(data).write().overwrite().save(model_path)
+    scored = PipelineModel.load(model_path).transform(data)
     return scored.select(
         *results.columns,
         "height_cm",

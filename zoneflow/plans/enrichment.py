@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 RESULTS_TOPIC = "athlete_event_results"
 
+# Result fields the summary reads from each message.
+SUMMARY_FIELDS = ["athlete_id", "sport", "medal", "country_noc"]
+
 
 def results_as_messages(results: DataFrame) -> DataFrame:
     """One JSON ``value`` per result row, team flag parsed, null fields left out."""
@@ -41,7 +44,9 @@ def batch_enrichment(
     """
     usable, counts = filter_usable_bios(bio)
     topic_sink.publish_files(results_as_messages(results), topic_path, RESULTS_TOPIC)
-    decoded = topic_source.decoded_results(topic_source.read_file_topic(spark, topic_path), keep=[])
+    decoded = topic_source.decoded_results(
+        topic_source.read_file_topic(spark, topic_path), keep=[], fields=SUMMARY_FIELDS
+    )
     summary = with_timestamp(summary_by_result_country(decoded, usable))
     return summary, counts
 

@@ -196,7 +196,7 @@ def athlete_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def medal_body_model(spark: SparkSession, root: str) -> DataFrame:
-    return model.medal_model(tables.results(spark, root), tables.bios(spark, root))
+    return model.medal_model(tables.results(spark, root), tables.bios(spark, root), work_dir(spark, "medal_model"))
 
 
 # --- messages and topics -------------------------------------------------

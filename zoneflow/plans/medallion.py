@@ -86,7 +86,7 @@ def bronze_to_silver_table(
     distinct, before, after = clean_and_dedupe(bronze, name)
     zones.write_csv(distinct, silver_path)
     log.info("%s: %s rows before and %s after duplicate removal", name, before.get["rows"], after.get["rows"])
-    return zones.read_csv(spark, silver_path, silver_schema(bronze.schema)), before, after
+    return zones.read_csv(spark, silver_path, silver_schema(bronze.schema), multi_line=False), before, after
 
 
 def bronze_to_silver(spark: SparkSession, zones_: Zones, entity: str) -> DataFrame:
@@ -96,7 +96,8 @@ def bronze_to_silver(spark: SparkSession, zones_: Zones, entity: str) -> DataFra
 
 
 def read_silver(spark: SparkSession, zones_: Zones, entity: str) -> DataFrame:
-    return zones.read_csv(spark, zones_.silver(entity), silver_schema(schemas.ENTITIES[entity]))
+    """A silver table; cleaned text holds no line breaks, so files are read in splits."""
+    return zones.read_csv(spark, zones_.silver(entity), silver_schema(schemas.ENTITIES[entity]), multi_line=False)
 
 
 def gold_summary(results: DataFrame, bio: DataFrame) -> DataFrame:

@@ -30,9 +30,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV zone written by :func:`write_csv`, records allowed to span lines.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read a CSV zone written by :func:`write_csv`.
 
+    With ``multi_line`` a quoted value may hold line breaks, but then every
+    file is read by a single task; zones whose values cannot hold line breaks
+    (cleaned silver text) pass ``False`` and files are split across tasks.
     Empty text comes back as null, whether it was written quoted or not.
     """
     df = (
@@ -40,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zoneflow import schemas
 from zoneflow.functions.json import decode_status, decode_value, value_text
@@ -50,15 +51,22 @@ def read_file_topic_stream(spark: SparkSession, path: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def decoded_results(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decoded_results(
+    messages: DataFrame, keep: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
     """Position columns (or ``keep``) followed by the decoded event-result fields.
 
     Every message gives one row; undecodable text gives all fields null.
+    ``fields`` limits decoding to the fields a job uses, so the JSON parser
+    builds only those values.
     """
     keep = POSITION if keep is None else keep
+    schema = schemas.RESULTS_MESSAGE
+    if fields is not None:
+        schema = T.StructType([f for f in schema.fields if f.name in fields])
     text = value_text("value")
-    d = messages.select(*keep, decode_value(text, schemas.RESULTS_MESSAGE).alias("_d"))
-    return d.select(*keep, *[F.col(f"_d.{f.name}").alias(f.name) for f in schemas.RESULTS_MESSAGE.fields])
+    d = messages.select(*keep, decode_value(text, schema).alias("_d"))
+    return d.select(*keep, *[F.col(f"_d.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def message_status(messages: DataFrame) -> tuple[Column, Column]:

@@ -34,7 +34,9 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def hourly_sport_activity(messages: DataFrame) -> DataFrame:
     """Decoded results per sport in whole UTC hours of broker time (a running count)."""
-    decoded = topic_source.decoded_results(messages, keep=["timestamp"]).filter(F.col("sport").isNotNull())
+    decoded = topic_source.decoded_results(messages, keep=["timestamp"], fields=["sport"]).filter(
+        F.col("sport").isNotNull()
+    )
     counts = decoded.groupBy(F.window("timestamp", "1 hour").alias("w"), "sport").agg(
         F.count(F.lit(1)).alias("results")
     )
