@@ -22,11 +22,6 @@ KEY = "athlete_id"
 _N = "_pairs"
 
 
-def with_measures(bio: DataFrame, height: str = "height", weight: str = "weight") -> DataFrame:
-    """Add ``height_num`` and ``weight_num``: the text read as doubles, null when unreadable."""
-    return bio.withColumn("height_num", to_number(height)).withColumn("weight_num", to_number(weight))
-
-
 def usable_bios(bio: DataFrame, finite: bool = False) -> DataFrame:
     """Biography rows whose height and weight both read as numbers (NaN passes unless ``finite``)."""
     h, w = to_number("height"), to_number("weight")

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from zoneflow.functions.flags import parse_flag
 from zoneflow.functions.json import encode_row

@@ -24,7 +24,7 @@ from zoneflow.session import work_dir
 from zoneflow.sinks import zones
 from zoneflow.sinks.tables import VersionedTable
 from zoneflow.sinks.topic import publish_files
-from zoneflow.sources import jdbc, landing, tables
+from zoneflow.sources import jdbc, tables
 from zoneflow.sources import topic as topic_source
 
 

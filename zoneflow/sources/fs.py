@@ -32,10 +32,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job created itself earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
