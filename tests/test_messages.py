@@ -137,3 +137,15 @@ def test_published_messages_decode_to_parsed_results(spark, sf):
     values = [json.loads(r.value) for r in jobs.publish_results_to_topic(spark, sf).collect()]
     expected = [json.loads(r.value) for r in results_as_messages(spark.read.parquet(f"{sf}/event_results.parquet")).collect()]
     assert sorted(map(canonical, values)) == sorted(map(canonical, expected))
+
+
+def test_republishing_appends_a_second_copy_with_new_offsets(spark, sf, scratch):
+    from zoneflow.sinks.topic import publish_files
+
+    values = results_as_messages(spark.read.parquet(f"{sf}/event_results.parquet"))
+    publish_files(values, scratch, "results")
+    publish_files(values, scratch, "results")
+    topic = topic_source.read_file_topic(spark, scratch)
+    n = values.count()
+    assert topic.count() == 2 * n
+    assert topic.select("topic", "partition", "offset").distinct().count() == 2 * n

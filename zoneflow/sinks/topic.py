@@ -24,13 +24,13 @@ def publish_files(
 
     Records get the topic record layout: a null key, the value as UTF-8
     bytes, a topic partition taken from the writing task (as a keyless
-    producer spreads messages), an offset that continues each partition's
-    sequence without gaps, and the publish time.  Each call writes a new
-    folder ``batch=N`` below ``path``, so a rerun appends a second copy;
-    giving ``batch`` replaces that folder instead (a replayed micro-batch).
-    Offsets are assigned like ``zipWithIndex``: one small pass counts the rows
-    of each task, then every task numbers its own rows from its start.
-    Returns the folder written.
+    producer spreads messages), an offset that grows with arrival and the
+    publish time.  Offsets continue above every earlier offset of the topic
+    and may have gaps, as Kafka offsets may; numbering them needs no extra
+    pass over ``values``.  Each call writes a new folder ``batch=N`` below
+    ``path``, so a rerun appends a second copy; giving ``batch`` replaces
+    that folder instead (a replayed micro-batch).  Returns the folder
+    written.
     """
     spark: SparkSession = values.sparkSession
     earlier = sorted(n for n in fs.list_names(spark, path) if n.startswith("batch="))
@@ -38,27 +38,16 @@ def publish_files(
         earlier = [n for n in earlier if int(n[len("batch="):]) < batch]
     else:
         batch = len(earlier)
-    ends: dict[int, int] = {}
+    base = 0
     if earlier:
-        existing = spark.read.parquet(*[f"{path.rstrip('/')}/{n}" for n in earlier])
-        existing = existing.groupBy("partition").agg(F.max("offset").alias("end"))
-        ends = {r["partition"]: r["end"] + 1 for r in existing.collect()}
-    tasks = values.select(F.spark_partition_id().alias("pid")).groupBy("pid").count().collect()
-    starts: dict[int, int] = {}
-    for row in sorted(tasks, key=lambda r: r["pid"]):
-        p = row["pid"] % partitions
-        starts[row["pid"]] = ends.get(p, 0)
-        ends[p] = ends.get(p, 0) + row["count"]
-    start_of_task = F.create_map(*[x for k, v in starts.items() for x in (F.lit(k), F.lit(v))]) if starts else None
-    pid = F.spark_partition_id()
-    index = F.monotonically_increasing_id() - (pid.cast("bigint") * F.lit(1 << 33))
-    offset = (start_of_task[pid] + index) if start_of_task is not None else index
+        last = spark.read.parquet(*[f"{path.rstrip('/')}/{n}" for n in earlier]).agg(F.max("offset")).first()[0]
+        base = 0 if last is None else last + 1
     records = values.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
-        (pid % partitions).cast("int").alias("partition"),
-        offset.cast("bigint").alias("offset"),
+        (F.spark_partition_id() % partitions).cast("int").alias("partition"),
+        (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
