@@ -17,7 +17,7 @@ from zoneflow.functions.flags import parse_flag
 from zoneflow.functions.json import encode_row
 from zoneflow.functions.numbers import to_number
 from zoneflow.functions.text import clean_columns, clean_text
-from zoneflow.operators import enrich, identity, medals, model, quality, stats, summaries
+from zoneflow.operators import enrich, identity, medals, model, participation, quality, stats, summaries
 from zoneflow.operators.redelivery import drop_redelivered
 from zoneflow.plans import enrichment, ingest, medallion
 from zoneflow.session import work_dir
@@ -199,6 +199,21 @@ def medal_body_model(spark: SparkSession, root: str) -> DataFrame:
     return model.medal_model(tables.results(spark, root), tables.bios(spark, root), work_dir(spark, "medal_model"))
 
 
+def bmi_by_sport(spark: SparkSession, root: str) -> DataFrame:
+    """Mean body-mass index per sport and sex over results with usable biographies."""
+    return participation.bmi_by_sport(tables.results(spark, root), tables.bios(spark, root))
+
+
+def edition_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Results, athletes, events and medals per games edition and competing country."""
+    return participation.edition_participation(tables.results(spark, root))
+
+
+def athlete_career_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last edition, editions and results per athlete."""
+    return participation.athlete_career_span(tables.results(spark, root))
+
+
 # --- messages and topics -------------------------------------------------
 
 

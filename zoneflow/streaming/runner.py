@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zoneflow.sinks import topic as topic_sink
 from zoneflow.sinks.tables import BatchTable, VersionedTable
-from zoneflow.sources import fs
+from zoneflow.sources import fs, jdbc
 from zoneflow.functions.json import encode_row
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -67,12 +68,38 @@ def fan_out(topic_path: str, topic: str, table: BatchTable) -> BatchFn:
     The micro-batch is computed once and cached for both writes; both writes
     replace the slice of their batch id, so a replayed batch is not doubled.
     """
+    return fan_out_to(to_topic(topic_path, topic), to_batch_table(table))
+
+
+def to_jdbc(url: str, table: str, properties: dict[str, str]) -> BatchFn:
+    """Append each micro-batch, stamped with its batch id, to a database table.
+
+    A plain JDBC append cannot replace a replayed batch; readers tell copies
+    apart by ``batch_id`` (keep the rows of one id once).
+    """
+    def write(df: DataFrame, batch_id: int) -> None:
+        jdbc.write_jdbc(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), url, table, properties)
+
+    return write
+
+
+def to_topic(topic_path: str, topic: str) -> BatchFn:
+    """Publish each micro-batch as JSON messages to a file-backed topic, replacing a replayed batch."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        topic_sink.publish_files(df.select(encode_row(df.columns).alias("value")), topic_path, topic, batch=batch_id)
+
+    return write
+
+
+def fan_out_to(*writers: BatchFn) -> BatchFn:
+    """Compute each micro-batch once (cached) and hand it to every writer in turn."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            topic_sink.publish_files(df.select(encode_row(df.columns).alias("value")), topic_path, topic, batch=batch_id)
-            table.write(df, batch_id)
+            for w in writers:
+                w(df, batch_id)
         finally:
             df.unpersist()
 
