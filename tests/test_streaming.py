@@ -119,3 +119,31 @@ def test_hourly_activity_and_quality_counts(spark, sf, split_topic, scratch):
     got = table.read_latest().collect()
     assert sum(r.messages for r in got) == spark.read.parquet(f"{sf}/result_messages.parquet").count()
     assert all(r.messages == r.decoded + r.rejected for r in got)
+
+
+def test_biographies_changed_between_batches_are_seen(spark, sf, scratch):
+    msgs = spark.read.parquet(f"{sf}/result_messages.parquet")
+    decoded = topic_source.decoded_results(msgs, keep=[], fields=["athlete_id"])
+    bio = spark.read.parquet(f"{sf}/athlete_bio.parquet")
+    # Hold back the biographies of one well-covered athlete until the second batch.
+    hidden = decoded.groupBy("athlete_id").count().join(bio.select("athlete_id").distinct(), "athlete_id").orderBy(
+        F.desc("count")
+    ).first()["athlete_id"]
+    bio_path = f"{scratch}/bio"
+    bio.filter(F.col("athlete_id") != hidden).write.parquet(bio_path)
+    state = VersionedTable(spark, f"{scratch}/sums")
+    batch = summary.refreshing_summary_batch(spark, bio_path, state)
+    first, second = msgs.filter(F.col("offset") < 2000), msgs.filter(F.col("offset") >= 2000)
+    batch(first, 0)
+    bio.write.mode("overwrite").parquet(bio_path)
+    batch(second, 1)
+    got = summary.averages_from_sums(state.read())
+    from zoneflow.operators.enrich import grouped_means, usable_bios
+
+    without = usable_bios(bio.filter(F.col("athlete_id") != hidden))
+    expected = (
+        topic_source.decoded_results(first, keep=[]).join(without.select("athlete_id"), "athlete_id", "left_semi")
+        .unionByName(topic_source.decoded_results(second, keep=[]))
+    )
+    want = grouped_means(expected, usable_bios(bio), ["sport", "medal"], ["sex", "country_noc"])
+    assert_same_rows(rows(got), rows(want))
