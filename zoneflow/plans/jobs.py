@@ -32,9 +32,16 @@ from zoneflow.sources import topic as topic_source
 
 
 def bio_quality_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Biography rows whose height and weight both read as numbers, unchanged."""
-    kept, _ = quality.filter_usable_bios(tables.bios(spark, root))
-    return kept
+    """Biography rows whose height and weight both read as numbers, unchanged.
+
+    The kept rows are written to a zone; the row counts before and after the
+    filter are observed in that same pass and logged.
+    """
+    kept, counts = quality.filter_usable_bios(tables.bios(spark, root))
+    path = f"{work_dir(spark, 'usable_bios')}/athlete_bio"
+    zones.write_parquet(kept, path)
+    enrichment.log_counts(counts)
+    return spark.read.parquet(path)
 
 
 def bio_numeric_cast(spark: SparkSession, root: str) -> DataFrame:
@@ -259,10 +266,14 @@ def publish_results_to_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_enrichment_summary(spark: SparkSession, root: str) -> DataFrame:
-    summary, _ = enrichment.batch_enrichment(
-        spark, tables.results(spark, root), tables.bios(spark, root), work_dir(spark, "results_topic")
+    """The batch job: its summary is written to a table, the bio filter counts logged from that pass."""
+    out = work_dir(spark, "batch_enrichment")
+    summary, counts = enrichment.batch_enrichment(
+        spark, tables.results(spark, root), tables.bios(spark, root), f"{out}/topic"
     )
-    return summary
+    zones.write_parquet(summary, f"{out}/summary")
+    enrichment.log_counts(counts)
+    return spark.read.parquet(f"{out}/summary")
 
 
 def batch_summary_to_table(spark: SparkSession, root: str) -> DataFrame:
