@@ -75,3 +75,16 @@ def test_normalize_name(spark):
     got = column(spark, ["  Jane \t  DOE ", "ÉLODIE  x"]).select(normalize_name("t").alias("n")).collect()
     assert [r.n for r in got] == ["jane doe", "élodie x"]
     assert column(spark, [None]).select(normalize_name(F.col("t")).alias("n")).first().n is None
+
+
+def test_utc_hour_ignores_session_time_zone(spark):
+    from zoneflow.functions.numbers import utc_hour
+
+    df = spark.createDataFrame([("2026-03-01 10:47:12",)], "t string").select(F.to_timestamp("t").alias("ts"))
+    want = df.select(utc_hour("ts").alias("h")).first().h
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert df.select(utc_hour("ts").alias("h")).first().h == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -40,3 +40,12 @@ def is_finite(col: Column | str) -> Column:
     """True for a double that is neither NaN nor infinite; null for null."""
     c = _col(col)
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+HOUR_MICROS = 3600 * 1_000_000
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """The start of the whole UTC hour holding a timestamp, whatever the session time zone."""
+    c = _col(ts)
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / HOUR_MICROS) * HOUR_MICROS)

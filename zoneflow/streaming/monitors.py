@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow import schemas
 from zoneflow.functions.json import value_text
+from zoneflow.functions.numbers import utc_hour
 from zoneflow.functions.text import clean_text
 from zoneflow.sinks.tables import VersionedTable
 from zoneflow.sources import topic as topic_source
@@ -98,7 +99,7 @@ def flag_late(batch: DataFrame, carried: DataFrame | None) -> DataFrame:
 
 def late_counts(flagged: DataFrame) -> DataFrame:
     return flagged.groupBy(
-        F.date_trunc("hour", "timestamp").alias("hour"),
+        utc_hour("timestamp").alias("hour"),
         F.when(F.col("late"), "late").otherwise("counted").alias("status"),
     ).agg(F.count(F.lit(1)).alias("n"))
 
