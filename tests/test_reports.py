@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from zoneflow.plans import jobs
+from zoneflow.streaming import jobs as stream_jobs
 from zoneflow.operators.redelivery import drop_redelivered
 
 NUMBER = re.compile(
@@ -45,8 +46,11 @@ def brute_redelivery(msgs: pd.DataFrame):
 
 
 def test_redelivery_matches_walk(spark, any_sf):
-    got = [(r.topic, r.partition, r.offset) for r in jobs.stream_dedupe_redelivered(spark, any_sf).collect()]
-    assert_same_rows(got, brute_redelivery(pd.read_parquet(f"{any_sf}/result_messages.parquet")))
+    expected = brute_redelivery(pd.read_parquet(f"{any_sf}/result_messages.parquet"))
+    got = [(r.topic, r.partition, r.offset) for r in jobs.dedupe_redelivered(spark, any_sf).collect()]
+    assert_same_rows(got, expected)
+    streamed = stream_jobs.stream_dedupe_redelivered(spark, any_sf).collect()
+    assert_same_rows([(r.topic, r.partition, r.offset) for r in streamed], expected)
 
 
 def test_redelivery_long_chain(spark):
@@ -150,3 +154,21 @@ def test_sample_rows_are_input_rows(spark, sf):
     assert len(sample) == 5
     full = {tuple(r) for r in spark.read.parquet(f"{sf}/event_results.parquet").collect()}
     assert all(r in full for r in sample)
+
+
+def test_streamed_redelivery_in_time_order_equals_walk(spark, sf):
+    from pyspark.sql import functions as F
+
+    from zoneflow.operators.redelivery import drop_redelivered_batch
+
+    msgs = spark.read.parquet(f"{sf}/result_messages.parquet")
+    t = F.unix_micros("timestamp")
+    bounds = msgs.select(F.percentile_approx(t, [0.33, 0.66], 10000).alias("q")).first().q
+    parts = [msgs.filter(t < bounds[0]), msgs.filter((t >= bounds[0]) & (t < bounds[1])), msgs.filter(t >= bounds[1])]
+    state, kept = None, []
+    for p in parts:
+        rows, state = drop_redelivered_batch(p, state)
+        state = state.checkpoint()
+        kept += [(r.topic, r.partition, r.offset) for r in rows.collect()]
+    # Batches cut by broker time give exactly the whole-table walk.
+    assert_same_rows(kept, brute_redelivery(pd.read_parquet(f"{sf}/result_messages.parquet")))

@@ -2,6 +2,8 @@
 
 Copies of one value are walked in broker-time order (ties by partition, then
 offset); a copy is kept when no kept copy lies within the hour before it.
+As a stream, each micro-batch is walked together with the last kept copy of
+every value seen in the last two hours of broker time, the only state kept.
 Where two consecutive copies are more than an hour apart the walk starts
 afresh, so copies are first cut into such runs with a window.  A run whose
 copies all lie within one hour of its first keeps just that first copy, which
@@ -24,8 +26,17 @@ from zoneflow.functions.json import value_text
 WINDOW_MICROS = 3600 * 1_000_000
 
 OUT_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
-_OUT_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, value string"
-_ORDER = ["_t", "partition", "offset"]
+_WALK_SCHEMA = (
+    "topic string, partition int, offset bigint, timestamp timestamp, value string, _bytes binary, _t bigint, _carried boolean"
+)
+_ENVELOPE_TYPES = [("topic", "string"), ("partition", "int"), ("offset", "bigint"), ("timestamp", "timestamp"), ("value", "string")]
+# Values whose last kept copy is this far behind the newest broker time leave the state.
+STATE_HORIZON_MICROS = 2 * WINDOW_MICROS
+
+
+def _order() -> list:
+    """Broker time, then copies kept in earlier batches first, then position."""
+    return [F.col("_t"), F.col("_carried").desc(), F.col("partition"), F.col("offset")]
 
 
 def _walk_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -34,37 +45,81 @@ def _walk_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         keep = np.zeros(len(pdf), dtype=bool)
         values, runs, times = pdf["_bytes"].to_numpy(), pdf["_run"].to_numpy(), pdf["_t"].to_numpy()
+        carried = pdf["_carried"].to_numpy()
         for i in range(len(pdf)):
             key = (values[i], runs[i])
             if key != run_key:
                 run_key, last_kept = key, None
-            if last_kept is None or times[i] - last_kept > WINDOW_MICROS:
+            if carried[i] or last_kept is None or times[i] - last_kept > WINDOW_MICROS:
                 keep[i] = True
                 last_kept = times[i]
-        yield pdf.loc[keep, OUT_COLUMNS]
+        yield pdf.loc[keep, [*OUT_COLUMNS, "_bytes", "_t", "_carried"]]
 
 
-def drop_redelivered(messages: DataFrame) -> DataFrame:
-    """One row per kept message: topic, partition, offset, timestamp and the value as text."""
-    rows = messages.select(
-        "topic", "partition", "offset", "timestamp", F.col("value").alias("_bytes"), F.unix_micros("timestamp").alias("_t")
-    )
-    by_value = Window.partitionBy("_bytes").orderBy(*_ORDER)
+def _walk_rows(rows: DataFrame) -> DataFrame:
+    """Kept rows of ``rows`` (columns of OUT_COLUMNS plus _bytes, _t and _carried).
+
+    Rows with ``_carried`` stand for copies kept in an earlier batch: they
+    count as kept copies during the walk but are not returned.
+    """
+    by_value = Window.partitionBy("_bytes").orderBy(*_order())
     gap = (F.col("_t") - F.lag("_t").over(by_value)) > WINDOW_MICROS
     runs = rows.withColumn("_new", F.coalesce(gap, F.lit(True)).cast("int")).withColumn(
         "_run", F.sum("_new").over(by_value.rowsBetween(Window.unboundedPreceding, 0))
     )
     by_run = Window.partitionBy("_bytes", "_run")
-    runs = (
-        runs.withColumn("_span", F.max("_t").over(by_run) - F.min("_t").over(by_run))
-        .withColumn("_pos", F.row_number().over(by_run.orderBy(*_ORDER)))
-        .withColumn("value", value_text("_bytes"))
+    runs = runs.withColumn("_span", F.max("_t").over(by_run) - F.min("_t").over(by_run)).withColumn(
+        "_pos", F.row_number().over(by_run.orderBy(*_order()))
     )
-    short = runs.filter((F.col("_span") <= WINDOW_MICROS) & (F.col("_pos") == 1)).select(*OUT_COLUMNS)
+    short = runs.filter((F.col("_span") <= WINDOW_MICROS) & (F.col("_pos") == 1))
     long = (
         runs.filter(F.col("_span") > WINDOW_MICROS)
-        .select(*OUT_COLUMNS, "_bytes", "_run", "_t")
-        .sortWithinPartitions("_bytes", "_run", *_ORDER)
-        .mapInPandas(_walk_sorted, schema=_OUT_SCHEMA)
+        .select(*OUT_COLUMNS, "_bytes", "_run", "_t", "_carried")
+        .sortWithinPartitions("_bytes", "_run", *_order())
+        .mapInPandas(_walk_sorted, schema=_WALK_SCHEMA)
+    )
+    return short.select(*OUT_COLUMNS, "_bytes", "_t", "_carried").unionByName(long)
+
+
+def _message_rows(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        value_text("value").alias("value"),
+        F.col("value").alias("_bytes"),
+        F.unix_micros("timestamp").alias("_t"),
+        F.lit(False).alias("_carried"),
+    )
+
+
+def drop_redelivered(messages: DataFrame) -> DataFrame:
+    """One row per kept message: topic, partition, offset, timestamp and the value as text."""
+    return _walk_rows(_message_rows(messages)).select(*OUT_COLUMNS)
+
+
+def drop_redelivered_batch(batch: DataFrame, carried: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """One micro-batch of the redelivery rule with carried state.
+
+    ``carried`` holds (_bytes, _t): the last kept copy of each value seen in
+    the last two hours of broker time.  Returns the kept messages of the
+    batch and the new state, which drops values whose last kept copy lies
+    more than two hours behind the newest broker time seen.
+    """
+    rows = _message_rows(batch)
+    if carried is not None:
+        rows = rows.unionByName(
+            carried.select(
+                *[F.lit(None).cast(t).alias(c) for c, t in _ENVELOPE_TYPES], "_bytes", "_t", F.lit(True).alias("_carried")
+            )
+        )
+    walked = _walk_rows(rows)
+    kept = walked.filter(~F.col("_carried")).select(*OUT_COLUMNS)
+    newest = rows.agg(F.max("_t")).first()[0]
+    state = (
+        walked.groupBy("_bytes")
+        .agg(F.max("_t").alias("_t"))
+        .filter(F.col("_t") >= F.lit(newest) - STATE_HORIZON_MICROS)
     )
-    return short.unionByName(long)
+    return kept, state

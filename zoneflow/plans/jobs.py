@@ -287,7 +287,8 @@ def batch_summary_to_table(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
-def stream_dedupe_redelivered(spark: SparkSession, root: str) -> DataFrame:
+def dedupe_redelivered(spark: SparkSession, root: str) -> DataFrame:
+    """Redelivered copies dropped over the whole topic at once."""
     return drop_redelivered(tables.messages(spark, root))
 
 

@@ -203,6 +203,18 @@ def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     return _complete_snapshot(spark, monitors.quality_counts(message_stream(spark, root)), "stream_quality")
 
 
+def stream_dedupe_redelivered(spark: SparkSession, root: str) -> DataFrame:
+    """Redelivered copies dropped as the topic streams in; state covers the last two hours only."""
+    out = work_dir(spark, "stream_redelivery")
+    kept = BatchTable(spark, f"{out}/kept")
+    state = VersionedTable(spark, f"{out}/state")
+    runner.run_to_end(
+        message_stream(spark, root).writeStream.foreachBatch(monitors.redelivery_batch(kept, state)),
+        f"{out}/checkpoint",
+    )
+    return kept.read_all().drop("batch_id")
+
+
 def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Messages per hour of broker time, counted or too late, as the topic streams in."""
     out = work_dir(spark, "stream_late")

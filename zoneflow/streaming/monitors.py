@@ -9,7 +9,8 @@ from zoneflow import schemas
 from zoneflow.functions.json import value_text
 from zoneflow.functions.numbers import utc_hour
 from zoneflow.functions.text import clean_text
-from zoneflow.sinks.tables import VersionedTable
+from zoneflow.operators.redelivery import drop_redelivered_batch
+from zoneflow.sinks.tables import BatchTable, VersionedTable
 from zoneflow.sources import topic as topic_source
 
 ENVELOPE = ["topic", "partition", "offset", "timestamp"]
@@ -124,3 +125,15 @@ def late_arrivals_batch(spark: SparkSession, counts: VersionedTable, newest: Ver
             flagged.unpersist()
 
     return write
+
+
+def redelivery_batch(kept: BatchTable, state: VersionedTable):
+    """Micro-batch function: keep one copy per value within the hour, state bounded to two hours."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        carried = state.read(state.latest_version(below=batch_id))
+        rows, new_state = drop_redelivered_batch(batch, carried)
+        kept.write(rows, batch_id)
+        state.replace(new_state, version=batch_id)
+
+    return write
