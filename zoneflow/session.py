@@ -11,11 +11,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app: str = "zoneflow", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with AQE, UTC time and no web UI; other settings come from the cluster."""
+    """A session with AQE, UTC time and no web UI; other settings come from the cluster.
+
+    Adaptive execution coalesces small shuffle partitions, splits skewed
+    ones and picks broadcast joins from measured sizes; streaming state is
+    kept in RocksDB so large state spills to local disk instead of the heap.
+    """
     builder = (
         SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
