@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.text import normalize_name
 from zoneflow.operators.enrich import KEY
+from zoneflow.session import shared_root
 
 
 def identity_links(bio: DataFrame) -> DataFrame:
@@ -32,6 +33,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpointed to the session's checkpoint folder, so lineage stays short
     and a lost executor redoes at most one round.
     """
+    shared_root(edges.sparkSession)
     both = (
         edges.select(F.col(KEY).alias("src"), F.col("anchor").alias("dst"))
         .union(edges.select(F.col("anchor").alias("src"), F.col(KEY).alias("dst")))

@@ -40,18 +40,21 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Zones, checkpoints and state written by jobs live below it, so they survive
-    the loss of any executor.  Only a local-mode session without the setting
-    gets a fresh folder of its own (one machine is the whole cluster there).
+    the loss of any executor.  Without the setting, the checkpoint folder set
+    on the SparkContext is used; only a local-mode session with neither gets
+    a fresh folder of its own (one machine is the whole cluster there).
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="zoneflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="zoneflow-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
