@@ -172,3 +172,49 @@ def test_streamed_redelivery_in_time_order_equals_walk(spark, sf):
         kept += [(r.topic, r.partition, r.offset) for r in rows.collect()]
     # Batches cut by broker time give exactly the whole-table walk.
     assert_same_rows(kept, brute_redelivery(pd.read_parquet(f"{sf}/result_messages.parquet")))
+
+
+def brute_walk_with_carried(rows, carried):
+    """Kept (partition, offset) per value; carried (value, t) copies count as kept where they stand."""
+    out, by_value = [], {}
+    for p, o, t, v in rows:
+        by_value.setdefault(v, []).append((t, 1, p, o))
+    for v, t in carried:
+        by_value.setdefault(v, []).append((t, 0, None, None))
+    for items in by_value.values():
+        last = None
+        for t, rank, p, o in sorted(items, key=lambda x: (x[0], x[1], x[2] if x[2] is not None else -1, x[3] or 0)):
+            if rank == 0 or last is None or t - last > 3600 * 1_000_000:
+                if rank == 1:
+                    out.append((p, o))
+                last = t
+    return sorted(out)
+
+
+def test_redelivery_walk_at_every_time_scale(spark):
+    from zoneflow.operators.redelivery import drop_redelivered_batch
+
+    # Made-up copies: steps from microseconds to hours, so successors fall in the same second,
+    # a later second of the hour, or a later hour; equal times and a hot value included.
+    rng = np.random.default_rng(7)
+    base = int(pd.Timestamp("2026-03-01", tz="UTC").value // 1000)
+    rows, offset = [], 0
+    for v, n in [(b"hot", 400), (b"a", 40), (b"b", 25), (b"", 30)]:
+        t = base
+        for _ in range(n):
+            step = int(rng.choice([0, 1, 999_999, 1_000_000, 3_599_999_999, 3_600_000_000, 3_600_000_001, 1_234_567, 600_000_000, 5_000_000_000]))
+            t += step
+            rows.append((int(rng.integers(0, 3)), offset, t, v))
+            offset += 1
+    carried = [(b"hot", base + 2 * 3_600_000_000 + 17), (b"a", base - 5)]
+    df = spark.createDataFrame(
+        [("t", p, o, pd.Timestamp(t * 1000, tz="UTC").to_pydatetime(), v) for p, o, t, v in rows],
+        "topic string, partition int, offset bigint, timestamp timestamp, value binary",
+    )
+    state = spark.createDataFrame(carried, "_bytes binary, _t bigint")
+    # 0 sends every value through pointer doubling; the default walks each value in one task.
+    for in_task_below in (0, 1_000_000):
+        got = sorted((r.partition, r.offset) for r in drop_redelivered(df, in_task_below).collect())
+        assert got == brute_walk_with_carried(rows, [])
+        kept, _ = drop_redelivered_batch(df, state, in_task_below)
+        assert sorted((r.partition, r.offset) for r in kept.collect()) == brute_walk_with_carried(rows, carried)
