@@ -167,9 +167,9 @@ def test_streamed_redelivery_in_time_order_equals_walk(spark, sf):
     parts = [msgs.filter(t < bounds[0]), msgs.filter((t >= bounds[0]) & (t < bounds[1])), msgs.filter(t >= bounds[1])]
     state, kept = None, []
     for p in parts:
-        rows, state = drop_redelivered_batch(p, state)
-        state = state.checkpoint()
-        kept += [(r.topic, r.partition, r.offset) for r in rows.collect()]
+        with drop_redelivered_batch(p, state) as (rows, state):
+            state = state.checkpoint()
+            kept += [(r.topic, r.partition, r.offset) for r in rows.collect()]
     # Batches cut by broker time give exactly the whole-table walk.
     assert_same_rows(kept, brute_redelivery(pd.read_parquet(f"{sf}/result_messages.parquet")))
 
@@ -216,5 +216,5 @@ def test_redelivery_walk_at_every_time_scale(spark):
     for in_task_below in (0, 1_000_000):
         got = sorted((r.partition, r.offset) for r in drop_redelivered(df, in_task_below).collect())
         assert got == brute_walk_with_carried(rows, [])
-        kept, _ = drop_redelivered_batch(df, state, in_task_below)
-        assert sorted((r.partition, r.offset) for r in kept.collect()) == brute_walk_with_carried(rows, carried)
+        with drop_redelivered_batch(df, state, in_task_below) as (kept, _):
+            assert sorted((r.partition, r.offset) for r in kept.collect()) == brute_walk_with_carried(rows, carried)

@@ -13,8 +13,9 @@ many copies it has, is handled by a single task:
 * Otherwise each point moves the walk to its next point: the first point more
   than an hour later.
 * A value with fewer distinct broker times than ``WALK_IN_TASK_BELOW`` is
-  walked in order by a grouped pandas function, one value per group; such a
-  group is bounded by that count, whatever the number of copies.
+  walked in order by a pandas function over partitions sorted by value and
+  time; one value's share of a task is bounded by that count, whatever the
+  number of copies.
 * For a larger value, next points are looked up per second, then per hour,
   then per value, so each window holds at most a second's worth of distinct
   microsecond times, an hour's worth of seconds, or one row per hour the
@@ -31,8 +32,12 @@ Such a carried copy counts as kept where it stands.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,17 +138,19 @@ def _points(rows: DataFrame) -> DataFrame:
     )
 
 
-def _walk_value(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The walk over all points of one value."""
-    pdf = pdf.sort_values(T, kind="stable")
-    times, forced = pdf[T].to_numpy(), pdf["_forced"].to_numpy()
-    keep = np.zeros(len(pdf), dtype=bool)
-    last = None
-    for i in range(len(pdf)):
-        if forced[i] or last is None or times[i] - last > WINDOW_MICROS:
-            keep[i] = True
-            last = times[i]
-    return pdf.loc[keep, [V, T, *_POINT_COLUMNS]]
+def _walk_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The walk over points sorted by value, then time; a value may continue into the next batch."""
+    value, last = None, None
+    for pdf in batches:
+        values, times, forced = pdf[V].to_numpy(), pdf[T].to_numpy(), pdf["_forced"].to_numpy()
+        keep = np.zeros(len(pdf), dtype=bool)
+        for i in range(len(pdf)):
+            if values[i] != value:
+                value, last = values[i], None
+            if forced[i] or last is None or times[i] - last > WINDOW_MICROS:
+                keep[i] = True
+                last = times[i]
+        yield pdf.loc[keep, [V, T, *_POINT_COLUMNS]]
 
 
 def _chain(starts: DataFrame, steps: DataFrame) -> DataFrame:
@@ -182,8 +189,12 @@ def _doubled_walk(points: DataFrame, values: DataFrame, has_carried: bool) -> Da
     return chained.join(points, [V, T]).select(V, T, *_POINT_COLUMNS)
 
 
-def _kept_points(rows: DataFrame, has_carried: bool, walk_in_task_below: int) -> DataFrame:
-    """Every kept point of ``rows`` (_bytes, _t and the first copy's columns); carried points may repeat."""
+def _kept_points(rows: DataFrame, has_carried: bool, walk_in_task_below: int) -> tuple[DataFrame, int | None]:
+    """Every kept point of ``rows`` (_bytes, _t and the first copy's columns) and the newest broker time.
+
+    Carried points may repeat.  One aggregate over the per-value spans finds
+    both the newest time and whether any value needs pointer doubling.
+    """
     shared_root(rows.sparkSession)
     points = _points(rows)
     spans = points.groupBy(V).agg(
@@ -193,16 +204,18 @@ def _kept_points(rows: DataFrame, has_carried: bool, walk_in_task_below: int) ->
         F.min(F.struct(T, *_POINT_COLUMNS)).alias("_start"),
     )
     long_span = F.col("_t1") - F.col("_t0") > WINDOW_MICROS
+    is_large = long_span & (F.col("_n") >= walk_in_task_below)
     kept = spans.filter(~long_span).select(V, "_start.*")
     if has_carried:
         kept = kept.unionByName(points.filter(F.col("_forced") == 1).select(V, T, *_POINT_COLUMNS))
 
-    in_task = points.join(spans.filter(long_span & (F.col("_n") < walk_in_task_below)).select(V), V, "left_semi")
-    kept = kept.unionByName(in_task.groupBy(V).applyInPandas(_walk_value, schema=_POINT_SCHEMA))
-    large = spans.filter(long_span & (F.col("_n") >= walk_in_task_below)).select(V, "_t0")
-    if not large.isEmpty():
-        kept = kept.unionByName(_doubled_walk(points, large, has_carried))
-    return kept
+    in_task = points.join(spans.filter(long_span & ~is_large).select(V), V, "left_semi")
+    walked = in_task.repartition(V).sortWithinPartitions(V, T).mapInPandas(_walk_sorted, schema=_POINT_SCHEMA)
+    kept = kept.unionByName(walked)
+    newest, any_large = spans.agg(F.max("_t1"), F.max(is_large.cast("int"))).first()
+    if any_large:
+        kept = kept.unionByName(_doubled_walk(points, spans.filter(is_large).select(V, "_t0"), has_carried))
+    return kept, newest
 
 
 def _message_rows(messages: DataFrame) -> DataFrame:
@@ -224,18 +237,21 @@ def _envelopes(kept: DataFrame) -> DataFrame:
 
 def drop_redelivered(messages: DataFrame, walk_in_task_below: int = WALK_IN_TASK_BELOW) -> DataFrame:
     """One row per kept message: topic, partition, offset, timestamp and the value as text."""
-    return _envelopes(_kept_points(_message_rows(messages), False, walk_in_task_below))
+    return _envelopes(_kept_points(_message_rows(messages), False, walk_in_task_below)[0])
 
 
+@contextmanager
 def drop_redelivered_batch(
     batch: DataFrame, carried: DataFrame | None, walk_in_task_below: int = WALK_IN_TASK_BELOW
-) -> tuple[DataFrame, DataFrame]:
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """One micro-batch of the redelivery rule with carried state.
 
     ``carried`` holds (_bytes, _t): the last kept copy of each value seen in
-    the last two hours of broker time.  Returns the kept messages of the
-    batch and the new state, which drops values whose last kept copy lies
-    more than two hours behind the newest broker time seen.
+    the last two hours of broker time.  Yields the kept messages of the batch
+    and the new state, which drops values whose last kept copy lies more than
+    two hours behind the newest broker time seen.  Both come from one walk,
+    held in executor storage until the block ends; used later, they are
+    recomputed from the batch.
     """
     rows = _message_rows(batch)
     if carried is not None:
@@ -244,7 +260,10 @@ def drop_redelivered_batch(
                 *[F.lit(None).cast(t).alias(c) for c, t in _ENVELOPE_TYPES], V, T, F.lit(True).alias("_carried")
             )
         )
-    kept = _kept_points(rows, carried is not None, walk_in_task_below)
-    newest = rows.agg(F.max(T)).first()[0]
-    state = kept.groupBy(V).agg(F.max(T).alias(T)).filter(F.col(T) >= F.lit(newest) - STATE_HORIZON_MICROS)
-    return _envelopes(kept), state
+    kept, newest = _kept_points(rows, carried is not None, walk_in_task_below)
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        state = kept.groupBy(V).agg(F.max(T).alias(T)).filter(F.col(T) >= F.lit(newest) - STATE_HORIZON_MICROS)
+        yield _envelopes(kept), state
+    finally:
+        kept.unpersist()

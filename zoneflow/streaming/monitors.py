@@ -132,8 +132,8 @@ def redelivery_batch(kept: BatchTable, state: VersionedTable):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         carried = state.read(state.latest_version(below=batch_id))
-        rows, new_state = drop_redelivered_batch(batch, carried)
-        kept.write(rows, batch_id)
-        state.replace(new_state, version=batch_id)
+        with drop_redelivered_batch(batch, carried) as (rows, new_state):
+            kept.write(rows, batch_id)
+            state.replace(new_state, version=batch_id)
 
     return write
