@@ -346,10 +346,13 @@ def bronze_to_silver_results(spark: SparkSession, root: str) -> DataFrame:
 
 def _silver_zones(spark: SparkSession, root: str) -> medallion.Zones:
     z = medallion.Zones(work_dir(spark, "zones"))
-    medallion.bronze_to_silver_table(spark, tables.bios(spark, root), z.silver("athlete_bio"), "athlete_bio")
-    medallion.bronze_to_silver_table(
-        spark, tables.results(spark, root), z.silver("athlete_event_results"), "event_results"
-    )
+    sources = {"athlete_bio": (tables.bios, "athlete_bio"), "athlete_event_results": (tables.results, "event_results")}
+
+    def write_silver(entity: str) -> None:
+        read, name = sources[entity]
+        medallion.bronze_to_silver_table(spark, read(spark, root), z.silver(entity), name)
+
+    medallion.for_each_entity(write_silver)
     return z
 
 

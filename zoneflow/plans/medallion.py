@@ -10,6 +10,8 @@ the athlete summary.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -114,6 +116,17 @@ def silver_to_gold(spark: SparkSession, zones_: Zones) -> DataFrame:
     return zones.read_csv(spark, zones_.gold(), schemas.SUMMARY)
 
 
+def for_each_entity(stage: Callable[[str], object]) -> None:
+    """Run one stage for every entity at once; their jobs share the cluster and their zones are separate.
+
+    Waits for all entities and raises the first failure, so the stage marker
+    is only written when every entity finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        for future in [pool.submit(stage, entity) for entity in ENTITIES]:
+            future.result()
+
+
 def run_daily(spark: SparkSession, lines: DataFrame, zones_: Zones, run: str = "daily") -> DataFrame:
     """Run the three stages in order; a failing stage stops the later ones.
 
@@ -127,12 +140,10 @@ def run_daily(spark: SparkSession, lines: DataFrame, zones_: Zones, run: str = "
         fs.write_text(spark, zones_.marker(run, stage), stage)
 
     if not done("landing_to_bronze"):
-        for entity in ENTITIES:
-            landing_to_bronze(spark, lines, zones_, entity)
+        for_each_entity(lambda entity: landing_to_bronze(spark, lines, zones_, entity))
         finish("landing_to_bronze")
     if not done("bronze_to_silver"):
-        for entity in ENTITIES:
-            bronze_to_silver(spark, zones_, entity)
+        for_each_entity(lambda entity: bronze_to_silver(spark, zones_, entity))
         finish("bronze_to_silver")
     if not done("silver_to_gold"):
         silver_to_gold(spark, zones_)
