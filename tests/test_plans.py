@@ -61,3 +61,15 @@ def test_single_line_records_skip_the_grouping_shuffle(spark, sf):
     lines = tables.landing_lines(spark, sf)
     p = optimized(landing.parse_entity(lines, "athlete_event_results", schemas.RESULTS_RAW))
     assert "Union" in p
+
+
+def test_redelivery_walk_never_gathers_one_partition(spark, sf):
+    from zoneflow.operators.redelivery import drop_redelivered
+
+    messages = tables.messages(spark, sf)
+    # 0 sends every value through pointer doubling, the default walks values over sorted partitions.
+    for in_task_below in (0, 1_000_000):
+        p = plan(drop_redelivered(messages, in_task_below))
+        assert "SinglePartition" not in p
+    # Copies are reduced per (value, time) before their first exchange.
+    assert "partial_min" in plan(drop_redelivered(messages))
