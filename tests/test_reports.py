@@ -192,14 +192,14 @@ def brute_walk_with_carried(rows, carried):
 
 
 def test_redelivery_walk_at_every_time_scale(spark):
-    from zoneflow.operators.redelivery import drop_redelivered_batch
+    from zoneflow.operators.redelivery import drop_redelivered_batch, value_key
 
     # Made-up copies: steps from microseconds to hours, so successors fall in the same second,
     # a later second of the hour, or a later hour; equal times and a hot value included.
     rng = np.random.default_rng(7)
     base = int(pd.Timestamp("2026-03-01", tz="UTC").value // 1000)
     rows, offset = [], 0
-    for v, n in [(b"hot", 400), (b"a", 40), (b"b", 25), (b"", 30)]:
+    for v, n in [(b"hot", 400), (b"a", 40), (b"b", 25), (b"", 30), (None, 20)]:
         t = base
         for _ in range(n):
             step = int(rng.choice([0, 1, 999_999, 1_000_000, 3_599_999_999, 3_600_000_000, 3_600_000_001, 1_234_567, 600_000_000, 5_000_000_000]))
@@ -211,7 +211,7 @@ def test_redelivery_walk_at_every_time_scale(spark):
         [("t", p, o, pd.Timestamp(t * 1000, tz="UTC").to_pydatetime(), v) for p, o, t, v in rows],
         "topic string, partition int, offset bigint, timestamp timestamp, value binary",
     )
-    state = spark.createDataFrame(carried, "_bytes binary, _t bigint")
+    state = spark.createDataFrame(carried, "_bytes binary, _t bigint").select(value_key("_bytes").alias("_bytes"), "_t")
     # 0 sends every value through pointer doubling; the default walks each value in one task.
     for in_task_below in (0, 1_000_000):
         got = sorted((r.partition, r.offset) for r in drop_redelivered(df, in_task_below).collect())

@@ -218,6 +218,17 @@ def _kept_points(rows: DataFrame, has_carried: bool, walk_in_task_below: int) ->
     return kept, newest
 
 
+def value_key(c: str) -> F.Column:
+    """A message value as a grouping and join key that is never null.
+
+    A leading byte tells a missing value (0) from any bytes (1), so copies
+    without a value are walked together like any other value.
+    """
+    return F.when(F.col(c).isNull(), F.lit(bytearray(b"\x00"))).otherwise(
+        F.concat(F.lit(bytearray(b"\x01")), F.col(c))
+    )
+
+
 def _message_rows(messages: DataFrame) -> DataFrame:
     return messages.select(
         "topic",
@@ -225,7 +236,7 @@ def _message_rows(messages: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         value_text("value").alias("value"),
-        F.col("value").alias(V),
+        value_key("value").alias(V),
         F.unix_micros("timestamp").alias(T),
         F.lit(False).alias("_carried"),
     )
@@ -246,7 +257,8 @@ def drop_redelivered_batch(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """One micro-batch of the redelivery rule with carried state.
 
-    ``carried`` holds (_bytes, _t): the last kept copy of each value seen in
+    ``carried`` holds (_bytes, _t): the last kept copy (its value as
+    ``value_key``) of each value seen in
     the last two hours of broker time.  Yields the kept messages of the batch
     and the new state, which drops values whose last kept copy lies more than
     two hours behind the newest broker time seen.  Both come from one walk,
