@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.text import normalize_name
+from zoneflow.operators.components import connected_components
 from zoneflow.operators.enrich import KEY
-from zoneflow.session import shared_root
 
 
 def identity_links(bio: DataFrame) -> DataFrame:
@@ -25,42 +25,10 @@ def identity_links(bio: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable id for every id that appears in ``edges`` (columns: athlete_id, anchor).
-
-    Labels start at each id's own value and repeatedly take the smallest
-    label among neighbours until no label changes.  Every round is
-    checkpointed to the session's checkpoint folder, so lineage stays short
-    and a lost executor redoes at most one round.
-    """
-    shared_root(edges.sparkSession)
-    both = (
-        edges.select(F.col(KEY).alias("src"), F.col("anchor").alias("dst"))
-        .union(edges.select(F.col("anchor").alias("src"), F.col(KEY).alias("dst")))
-        .distinct()
-        .checkpoint()
-    )
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        updated = (
-            labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def identity_clusters(bio: DataFrame) -> DataFrame:
     """One row per distinct athlete id: its cluster (smallest id of the component) and the cluster size."""
     ids = bio.filter(F.col(KEY).isNotNull()).select(KEY).distinct()
-    labels = connected_components(identity_links(bio)).select(
+    labels = connected_components(identity_links(bio), KEY, "anchor").select(
         F.col("node").alias(KEY), F.col("label").alias("cluster_id")
     )
     assigned = ids.join(labels, KEY, "left").select(KEY, F.coalesce("cluster_id", KEY).alias("cluster_id"))
