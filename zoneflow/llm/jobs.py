@@ -5,8 +5,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zoneflow.llm import near_duplicates, packing, token_files
+from zoneflow.llm import (
+    decontamination,
+    graded_quality,
+    markov_model,
+    near_duplicates,
+    packing,
+    quality_rules,
+    token_files,
+    toxicity,
+    url_filter,
+    web_archive,
+)
+from zoneflow.llm.url_filter import Rule
 from zoneflow.sources.tables import read_table
 
 
@@ -14,9 +27,14 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pack_table(docs: DataFrame) -> DataFrame:
+    """Documents packed into sequences of 2048 tokens of the 50k byte-level vocabulary."""
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"))
+
+
 def pack_training_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return pack_table(read_table(spark, root, "documents"))
 
 
 def write_and_read_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -29,3 +47,48 @@ def write_and_read_tokens(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose two-word shingles are alike by 80 percent."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), shingle=2)
+
+
+#: Hosts and path prefixes of the page crawl that are shut out or let in.
+CRAWL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"), Rule("allow", "org/fr/")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's URL judged by the crawl's rules."""
+    return url_filter.filter_urls(read_table(spark, root, "pages"), CRAWL_RULES)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and a verdict on the quality of every document."""
+    return quality_rules.quality_rules(read_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items held by documents, within a fifth of their words."""
+    return decontamination.benchmark_matches(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def quality_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected quality grade of every document, learnt from rated ones."""
+    return graded_quality.grade_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document."""
+    return toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a hidden Markov model of the corpus."""
+    return markov_model.score_texts(read_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC archives and summed up from the captures read back."""
+    pages = read_table(spark, root, "pages")
+    files = web_archive.write_archives(pages, web_archive.archive_folder(pages))
+    captures = web_archive.assemble_captures(web_archive.read_records(files, keep_payload=False))
+    kind = pages.schema["page_id"].dataType
+    return web_archive.capture_summary(captures).select(
+        F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
+    )

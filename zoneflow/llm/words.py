@@ -93,14 +93,23 @@ def word_bounds(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
 
 
+class RangeHasher:
+    """64-bit hashes of any byte ranges of a buffer, from one running sum."""
+
+    def __init__(self, data: np.ndarray, lower: bool):
+        n = len(data)
+        values = (_LOWER_BYTE_VALUES if lower else _BYTE_VALUES)[data]
+        values *= _power_table("up", _BASE, n)[:n]
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(values, out=self.sums[1:])
+        self.down = _power_table("down", _BASE_INVERSE, n + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
-    """A 64-bit hash of each byte range, from one running sum over the buffer."""
-    n = len(data)
-    values = (_LOWER_BYTE_VALUES if lower else _BYTE_VALUES)[data]
-    values *= _power_table("up", _BASE, n)[:n]
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table("down", _BASE_INVERSE, n + 1)[starts])
+    return RangeHasher(data, lower)(starts, ends)
 
 
 def split_words(offsets: np.ndarray, data: np.ndarray, lower: bool = True) -> Words:
