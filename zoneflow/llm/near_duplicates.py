@@ -69,12 +69,13 @@ def _signatures(size: int, half_keys: int, per_half: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, len(n)),
+                        batch.column(2).slice(at, len(n)),
                         pa.array(n),
                         pa.array(ids.view(np.int64), mask=~full),
                         lists(keys[:, :half_keys]),
                         lists(keys[:, half_keys:]),
                     ],
-                    names=["id", "n_shingles", "set_id", "left_keys", "right_keys"],
+                    names=["id", "text_key", "n_shingles", "set_id", "left_keys", "right_keys"],
                 )
                 at += len(n)
 
@@ -200,18 +201,44 @@ def near_duplicates(
     ``component_id`` and is kept.  Repeated rows of one id share group and flag.
     Other columns of ``docs`` are not read.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return (
+        _grouped(docs, id_col, text_col, shingle, percent, half_keys, hashes_per_half)
+        .select("id", "n_shingles", "component_id", "kept")
+        .withColumnRenamed("id", id_col)
+    )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The documents that near_duplicates marks as kept, with all their columns.
+
+    Repeated rows of one id and text are one document and stay together.
+    """
+    copies = _grouped(docs, id_col, text_col, shingle, percent, HALF_KEYS, HASHES_PER_HALF).filter("not kept")
+    copies = copies.select(F.col("id").alias("_copy_id"), F.col("text_key").alias("_copy_key")).distinct()
+    same = docs[id_col].eqNullSafe(copies["_copy_id"]) & (F.xxhash64(docs[text_col]) == copies["_copy_key"])
+    return docs.join(copies, same, "left_anti")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int, half_keys: int, hashes_per_half: int) -> DataFrame:
+    """The rows of near_duplicates with ``text_key``, a hash that tells texts of a repeated id apart."""
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     signs = saved(
         source.mapInArrow(
             _signatures(shingle, half_keys, hashes_per_half),
-            f"id {source.schema['id'].dataType.simpleString()}, n_shingles long, set_id long, left_keys array<long>, right_keys array<long>",
+            f"id {source.schema['id'].dataType.simpleString()}, text_key long, n_shingles long, set_id long, left_keys array<long>, right_keys array<long>",
         ),
         "signatures",
     )
     nodes = (
         signs.filter("set_id is not null")
         .groupBy(F.col("set_id").alias("node"))
-        .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("left_keys").alias("left_keys"), F.first("right_keys").alias("right_keys"))
+        .agg(
+            F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("example"),
+            F.first("n_shingles").alias("n"),
+            F.first("left_keys").alias("left_keys"),
+            F.first("right_keys").alias("right_keys"),
+        )
+        .select("node", "example.id", "example.text_key", "n", "left_keys", "right_keys")
     )
     keys = _table_keys(nodes)
     hubs = keys.groupBy("key").agg(F.min(F.struct("node", "n")).alias("hub"), F.max("node").alias("last")).filter("hub.node != last")
@@ -232,14 +259,15 @@ def near_duplicates(
     groups = nodes.select("node", "id").join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label"))
     smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
     named = groups.join(smallest, "label").select(F.col("node").alias("set_id"), "component_id")
-    found = signs.select("id", "n_shingles", "set_id").join(named, "set_id", "left")
+    found = signs.select("id", "text_key", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return found.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        "id", "text_key", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
 
 
 def _texts(source: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, text) of the candidates, one text for each node."""
-    wanted = nodes.select("node", "id").join(members.select("node").distinct(), "node", "left_semi")
-    return source.join(wanted, "id").select("node", "text").dropDuplicates(["node"])
+    wanted = nodes.select("node", F.col("id").alias("_id"), F.col("text_key").alias("_key")).join(members.select("node").distinct(), "node", "left_semi")
+    same = (F.col("text_key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id"))
+    return source.join(wanted, same).select("node", "text").dropDuplicates(["node"])
