@@ -22,9 +22,10 @@ def few_labels(spark):
     return spark.createDataFrame(rows, "doc_id long, toxic int, quality int")
 
 
-def test_toxicity_of_texts_never_learnt_from(spark, sf):
-    labels = read_table(spark, sf, "labels")
-    scored = toxicity.score_toxicity(read_table(spark, sf, "documents"), labels).filter("held_out")
+def test_toxicity_of_texts_never_learnt_from(spark, data_dir):
+    """The largest data set: the others have too few toxic texts to learn from."""
+    labels = read_table(spark, f"{data_dir}/sf0.1", "labels")
+    scored = toxicity.score_toxicity(read_table(spark, f"{data_dir}/sf0.1", "documents"), labels).filter("held_out")
     rows = scored.join(labels.select("doc_id", "toxic").filter("toxic is not null"), "doc_id").collect()
     toxic = np.array([r["toxic"] == 1 for r in rows])
     assert rank_share(np.array([r["score"] for r in rows]), toxic) > 0.9
@@ -32,9 +33,9 @@ def test_toxicity_of_texts_never_learnt_from(spark, sf):
 
 
 def test_gradient_is_the_slope_of_the_loss():
-    model = toxicity.ToxicityModel()
-    model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
     windows = toxicity.text_windows(*toxicity.string_buffers(pa.array(["one two three two", "four", " ".join("abcdefg" * 8)])))
+    model = toxicity.ToxicityModel(np.unique(windows.words), np.unique(windows.characters))
+    model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
     logits, kept = model.forward(windows, keep=True)
     slopes = np.linspace(-1, 1, len(logits))
     gradient = model.backward(windows, kept, slopes)

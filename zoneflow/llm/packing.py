@@ -72,7 +72,7 @@ class _Plan:
         """The rest, longest first, each into the fullest sequence that has room."""
         for length in range(self.capacity, 0, -1):
             while number := int(self.left[length]):
-                room = next((r for r in range(length, self.capacity) if self.open[r]), 0)
+                room = next((r for r in range(length, self.capacity + 1) if self.open[r]), 0)
                 if room:
                     first, count = self.open[room].pop()
                 else:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tokens import text_encoder
+from zoneflow.llm.words import BLOCK_BYTES
 from zoneflow.session import work_dir
 from zoneflow.sinks.interim import saved
 
@@ -125,7 +126,7 @@ def _write(tokenizer: str, folder: str, end_id: int, file_tokens: int):
 
         part, number, held = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for a, b, ids, first in encoder.encode(batch.column(1)):
+            for a, b, ids, first in encoder.encode(batch.column(1), min(BLOCK_BYTES, file_tokens)):
                 lengths = np.diff(first) + 1
                 out = np.full(len(ids) + b - a, end_id, np.uint32)
                 out[np.arange(len(ids)) + np.repeat(np.arange(b - a), lengths - 1)] = ids

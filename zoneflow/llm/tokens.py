@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from zoneflow.llm.words import blocks, hash_ranges, string_buffers
+from zoneflow.llm.words import BLOCK_BYTES, blocks, hash_ranges, string_buffers
 
 #: White space outside ASCII, and four control characters that some splitters treat as such.
 OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
@@ -119,11 +119,14 @@ class TextEncoder:
         self.known += len(ids)
         return at
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(from, to, ids, first): ids of texts from..to, text i at ids[first[i]:first[i + 1]]."""
+    def encode(self, texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(from, to, ids, first): ids of texts from..to, text i at ids[first[i]:first[i + 1]].
+
+        Texts come in blocks of about ``limit`` bytes, one whole text at least.
+        """
         odd = pc.fill_null(pc.match_substring_regex(texts, OTHER_SPACE), False).to_numpy(zero_copy_only=False)
         offsets, data = string_buffers(texts)
-        for a, b in blocks(offsets):
+        for a, b in blocks(offsets, limit):
             part = odd[a:b]
             ids, first = self._block(offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]])
             if part.any():

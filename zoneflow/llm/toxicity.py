@@ -21,7 +21,8 @@ from zoneflow.llm.rows import keep_rows
 from zoneflow.llm.words import RangeHasher, blocks, split_words, string_buffers
 
 WINDOW, STRIDE = 32, 16
-SLOTS = 1 << 15
+#: Words, and beginnings and endings of words, count only if so many texts of the sample have them.
+LEAST_TEXTS = 3
 #: Beginnings and ends of words, in bytes, that make up the character input.
 BEGINNINGS, ENDINGS = (3, 4, 5, 6), (4,)
 SIZE, HIDDEN = 8, 8
@@ -29,13 +30,22 @@ SIZE, HIDDEN = 8, 8
 
 @dataclass
 class Windows:
-    """Distinct words as table rows, and windows of them; ``PAD`` marks places past a text's end."""
+    """Distinct words, and windows of them; the number of words marks places past a text's end.
 
-    word_slots: np.ndarray
-    character_slots: np.ndarray
+    ``words`` holds a hash for each distinct word, ``characters`` those of its beginnings and endings.
+    """
+
+    words: np.ndarray
+    characters: np.ndarray
     members: np.ndarray
     text: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Windows:
+        """Some of the windows, with the words they hold."""
+        held, members = np.unique(np.append(self.members[rows], len(self.words)), return_inverse=True)
+        shape = (len(rows), self.members.shape[1])
+        return Windows(self.words[held[:-1]], self.characters[held[:-1]], members[:-1].reshape(shape), self.text[rows])
+
 
 def text_windows(offsets: np.ndarray, data: np.ndarray) -> Windows:
     """All windows of the texts: WINDOW words long, one every STRIDE words, one for a text without words."""
@@ -54,8 +64,22 @@ def text_windows(offsets: np.ndarray, data: np.ndarray) -> Windows:
     inside = at < words.first[text + 1][:, None]
     members = np.full(at.shape, len(example), np.int32)
     members[inside] = which[at[inside]]
-    slots = lambda h: (h >> np.uint64(20)).astype(np.int64) % SLOTS
-    return Windows(slots(words.hashes[example]), np.stack([slots(h) for h in spans], 1), members, text)
+    return Windows(words.hashes[example], np.stack(spans, 1), members, text)
+
+
+def _common(hashes: np.ndarray, which: np.ndarray, text: np.ndarray, least: int) -> np.ndarray:
+    """The hashes, sorted, that ``least`` texts have; row i says that text[i] has hashes[which[i]]."""
+    known, place = np.unique(hashes, return_inverse=True)
+    pairs = np.unique(text * np.int64(len(known)) + place[which])
+    return known[np.bincount(pairs % max(len(known), 1), minlength=len(known)) >= least]
+
+
+def _rows_of(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Table rows of the hashes; those not known share the last row."""
+    if not len(known):
+        return np.zeros(hashes.shape, np.int64)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, len(known))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -63,23 +87,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    """The network's weights; ``forward`` keeps what ``backward`` needs."""
+    """The network's weights; ``forward`` keeps what ``backward`` needs.
+
+    Words and characters have a vector each if they are known, and else a vector of zeros.
+    """
 
-    def __init__(self, seed: int = 5):
+    def __init__(self, words: np.ndarray, characters: np.ndarray, seed: int = 5):
+        self.words, self.characters = words, characters
         r = np.random.default_rng(seed)
         draw = lambda *shape: (r.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
         small = lambda *shape: (r.standard_normal(shape) * 0.1).astype(np.float32)
         self.weights = {
-            "words": small(SLOTS, SIZE), "characters": small(SLOTS, SIZE),
+            "words": small(len(words) + 1, SIZE) / 3, "characters": small(len(characters) + 1, SIZE) / 3,
             "input": draw(2 * SIZE, 6 * HIDDEN), "bias": np.zeros(6 * HIDDEN, np.float32),
             "recur_0": draw(HIDDEN, 3 * HIDDEN), "recur_1": draw(HIDDEN, 3 * HIDDEN),
             "attend": small(2 * HIDDEN, 1), "out": draw(2 * HIDDEN, 1), "out_bias": np.full(1, -1, np.float32),
         }
 
+        self.weights["words"][-1] = self.weights["characters"][-1] = 0
+
     def _vectors(self, w: Windows) -> np.ndarray:
-        return np.concatenate(
-            [self.weights["words"][w.word_slots], self.weights["characters"][w.character_slots].sum(1)], 1
-        )
+        words, characters = _rows_of(w.words, self.words), _rows_of(w.characters, self.characters)
+        return np.concatenate([self.weights["words"][words], self.weights["characters"][characters].sum(1)], 1)
 
     def forward(self, w: Windows, keep: bool = False):
         """A logit for each window."""
@@ -140,16 +169,26 @@ class ToxicityModel:
         d_words = np.add.reduceat(d_table.reshape(-1, 6 * h)[order], begins, 0)
         grad["input"], grad["bias"] = vectors.T @ d_words, d_words.sum(0)
         d_vectors = d_words @ p["input"].T
-        for name, slots, part in (("words", w.word_slots[:, None], d_vectors[:, :SIZE]), ("characters", w.character_slots, d_vectors[:, SIZE:])):
+        rows = {"words": _rows_of(w.words, self.words)[:, None], "characters": _rows_of(w.characters, self.characters)}
+        for name, part in (("words", d_vectors[:, :SIZE]), ("characters", d_vectors[:, SIZE:])):
             grad[name] = np.zeros_like(p[name])
-            for k in range(slots.shape[1]):
-                np.add.at(grad[name], slots[:, k], part)
+            for k in range(rows[name].shape[1]):
+                np.add.at(grad[name], rows[name][:, k], part)
+            grad[name][-1] = 0
         return grad
 
 
-def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 0.01) -> ToxicityModel:
-    """Fit to texts marked toxic or not; the gradient goes to each text's most toxic window."""
-    model = ToxicityModel()
+def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 0.01, least: int = LEAST_TEXTS) -> ToxicityModel:
+    """Fit to texts marked toxic or not; each text teaches by its most toxic window."""
+    every = text_windows(*string_buffers(texts))
+    window, place = np.nonzero(every.members < len(every.words))
+    member, text = every.members[window, place], every.text[window]
+    endings = every.characters.shape[1]
+    spans = member[:, None] * endings + np.arange(endings)
+    model = ToxicityModel(
+        _common(every.words, member, text, least), _common(every.characters.ravel(), spans.ravel(), np.repeat(text, endings), least)
+    )
+    first = np.searchsorted(every.text, np.arange(len(texts) + 1))
     rng = np.random.default_rng(11)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
     step = 0
@@ -157,15 +196,15 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, batch: int = 32,
         order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
-            w = text_windows(*string_buffers(texts.take(pa.array(chosen))))
-            if not len(w.word_slots):
+            w = every.take(np.concatenate([np.arange(first[i], first[i + 1]) for i in chosen]))
+            begins = np.concatenate([[0], np.cumsum(first[chosen + 1] - first[chosen])])
+            logits = model.forward(w)
+            w = w.take(np.array([a + logits[a:b].argmax() for a, b in zip(begins, begins[1:])]))
+            if not len(w.words):
                 continue
             logits, kept = model.forward(w, keep=True)
-            best = np.lexsort((-logits, w.text))[np.searchsorted(w.text, np.arange(len(chosen)))]
-            d = np.zeros_like(logits)
-            d[best] = (_sigmoid(logits[best]) - toxic[chosen]) / len(chosen)
             step += 1
-            for name, g in model.backward(w, kept, d).items():
+            for name, g in model.backward(w, kept, (_sigmoid(logits) - toxic[chosen]) / len(chosen)).items():
                 m, v = moments[name]
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
@@ -180,7 +219,7 @@ def score(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     for a, b in blocks(offsets, 1 << 18):
         w = text_windows(offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]])
         parts = [
-            model.forward(Windows(w.word_slots, w.character_slots, w.members[i : i + 4096], w.text))
+            model.forward(Windows(w.words, w.characters, w.members[i : i + 4096], w.text))
             for i in range(0, len(w.members), 4096)
         ]
         logits = np.concatenate(parts)
@@ -193,7 +232,7 @@ def is_held_out(id_col: str):
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample: int = 1000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample: int = 2000) -> ToxicityModel:
     """Fit to at most ``sample`` labelled rows that are not held out, half of them toxic where there are enough."""
     marked = labels.filter("toxic is not null").filter(~is_held_out(id_col)).select(id_col, "toxic")
     drawn = None
@@ -204,7 +243,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.float32))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 1000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 2000) -> DataFrame:
     """Toxicity of every whole text: id_col, held_out, score (0 to 1), predicted (1 from 0.5 on).
 
     ``labels`` holds id_col and toxic (0, 1 or null).  Only a bounded sample of it is
@@ -228,7 +267,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     )
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 1000) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample: int = 2000) -> DataFrame:
     """The documents scored below 0.5, with all their columns; see score_toxicity."""
     model = train_toxicity(docs, labels, id_col, text_col, sample)
     return keep_rows(docs, text_col, lambda texts: score(model, texts) < 0.5)
