@@ -1,7 +1,7 @@
 """Column expressions: cleaning, number and flag parsing, JSON packing."""
 
 from zoneflow.functions.flags import parse_flag
-from zoneflow.functions.json import decode_status, decode_value, encode_row, is_json_object, value_text
+from zoneflow.functions.json import decode_status, decode_value, encode_row, value_text
 from zoneflow.functions.numbers import is_finite, to_integer, to_number
 from zoneflow.functions.text import clean_columns, clean_text, normalize_code, normalize_name, text_columns
 
@@ -12,7 +12,6 @@ __all__ = [
     "decode_value",
     "encode_row",
     "is_finite",
-    "is_json_object",
     "normalize_code",
     "normalize_name",
     "parse_flag",

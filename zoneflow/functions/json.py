@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DECODED = "_decoded"
-
 
 def encode_row(columns: list[str] | None = None) -> Column:
     """One JSON object per row; null fields are left out, an all-null row is ``{}``.
@@ -21,29 +19,22 @@ def encode_row(columns: list[str] | None = None) -> Column:
 def value_text(col: Column | str = "value") -> Column:
     """A binary message value as text; invalid UTF-8 bytes become U+FFFD."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.decode(c, "UTF-8")
+    return F.make_valid_utf8(c.cast("string"))
 
 
 def decode_value(text: Column, schema: T.StructType) -> Column:
     """Decode JSON text into ``schema``.
 
     Field names match exactly; a field of the wrong JSON type is null while the
-    other fields stay; text that is not one JSON object gives all fields null.
+    other fields stay, but a text field takes a number or object as its JSON text.
+    Text that is not exactly one JSON object (also one with anything after it, or
+    with single quotes) gives null.
     """
-    return F.from_json(text, schema)
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (arrays and scalars are not)."""
-    return F.json_object_keys(text).isNotNull()
-
-
-def with_decoded(df: DataFrame, schema: T.StructType, text: Column, keep: list[str]) -> DataFrame:
-    """``keep`` columns followed by the decoded fields, flattened; never drops a row."""
-    decoded = df.select(*[F.col(k) for k in keep], decode_value(text, schema).alias(DECODED))
-    return decoded.select(
-        *keep, *[F.col(f"{DECODED}.{f.name}").alias(f.name) for f in schema.fields]
+    # As a field of an outer object, anything after the value breaks the JSON.
+    outer = F.from_json(
+        F.concat(F.lit('{"_":'), text, F.lit("}")), T.StructType([T.StructField("_", schema)]), {"allowSingleQuotes": "false"}
     )
+    return outer.getField("_")
 
 
 def decode_status(text: Column, schema: T.StructType) -> tuple[Column, Column]:
@@ -57,7 +48,7 @@ def decode_status(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     present = F.greatest(*[decoded.getField(f.name).isNotNull() for f in schema.fields])
     reason = (
         F.when(text.isNull() | (F.regexp_replace(text, r"\s", "") == ""), F.lit("empty"))
-        .when(~F.coalesce(is_json_object(text), F.lit(False)), F.lit("not_json"))
+        .when(decoded.isNull(), F.lit("not_json"))
         .when(~F.coalesce(present, F.lit(False)), F.lit("no_fields"))
     )
     return reason.isNull(), reason

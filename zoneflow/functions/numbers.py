@@ -16,8 +16,6 @@ NUMBER_PATTERN = (
 # Whole numbers with optional sign and surrounding white space.
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
-# Plain decimal numbers (no exponent, no NaN or Infinity) after trimming.
-PLAIN_DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
 
 def _col(c: Column | str) -> Column:

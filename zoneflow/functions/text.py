@@ -54,4 +54,4 @@ def normalize_code(col: Column | str) -> Column:
 def normalize_name(col: Column | str) -> Column:
     """Name trimmed, lower-cased and with runs of white space made one space."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))

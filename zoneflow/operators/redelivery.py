@@ -257,11 +257,11 @@ def drop_redelivered_batch(
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """One micro-batch of the redelivery rule with carried state.
 
-    ``carried`` holds (_bytes, _t): the last kept copy (its value as
-    ``value_key``) of each value seen in
-    the last two hours of broker time.  Yields the kept messages of the batch
-    and the new state, which drops values whose last kept copy lies more than
-    two hours behind the newest broker time seen.  Both come from one walk,
+    ``carried`` holds (_bytes, _t): every kept copy (its value as ``value_key``)
+    of the last two hours of broker time, so a copy that arrives late meets the
+    same neighbours as in one batch.  Yields the kept messages of the batch
+    and the new state, which drops copies more than two hours behind the newest
+    broker time seen.  Both come from one walk,
     held in executor storage until the block ends; used later, they are
     recomputed from the batch.
     """
@@ -275,7 +275,7 @@ def drop_redelivered_batch(
     kept, newest = _kept_points(rows, carried is not None, walk_in_task_below)
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        state = kept.groupBy(V).agg(F.max(T).alias(T)).filter(F.col(T) >= F.lit(newest) - STATE_HORIZON_MICROS)
+        state = kept.select(V, T).distinct().filter(F.col(T) >= F.lit(newest) - STATE_HORIZON_MICROS)
         yield _envelopes(kept), state
     finally:
         kept.unpersist()

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ from zoneflow.sources import fs, landing
 log = logging.getLogger(__name__)
 
 ENTITIES = ("athlete_bio", "athlete_event_results")
-STAGES = ("landing_to_bronze", "bronze_to_silver", "silver_to_gold")
 
 
 def silver_schema(bronze: T.StructType) -> T.StructType:
@@ -56,16 +55,6 @@ class Zones:
         return f"{self.root}/_runs/{run}/{stage}"
 
 
-@dataclass
-class StageCounts:
-    """Row counts observed while a stage wrote its zone."""
-
-    counts: dict[str, Observation] = field(default_factory=dict)
-
-    def values(self) -> dict[str, dict]:
-        return {k: o.get for k, o in self.counts.items()}
-
-
 def landing_to_bronze(spark: SparkSession, lines: DataFrame, zones_: Zones, entity: str) -> DataFrame:
     """Parse every landing file of ``entity`` and replace its bronze table; returns the bronze rows."""
     rows = landing.parse_entity(lines, entity, schemas.ENTITIES[entity])
@@ -128,24 +117,23 @@ def for_each_entity(stage: Callable[[str], object]) -> None:
 
 
 def run_daily(spark: SparkSession, lines: DataFrame, zones_: Zones, run: str = "daily") -> DataFrame:
-    """Run the three stages in order; a failing stage stops the later ones.
+    """Run the three stages in order, replacing every zone; a failing stage stops the later ones.
 
-    A marker per finished stage lets a restart of the same ``run`` continue at
-    the failed stage; a new run redoes every stage and replaces every zone.
+    A marker per finished stage lets a restart after a failure continue at the
+    failed stage.  Once all stages are through, the markers are emptied, so the
+    next call of the same ``run`` does every stage again.
     """
-    def done(stage: str) -> bool:
-        return fs.exists(spark, zones_.marker(run, stage))
-
-    def finish(stage: str) -> None:
-        fs.write_text(spark, zones_.marker(run, stage), stage)
-
-    if not done("landing_to_bronze"):
-        for_each_entity(lambda entity: landing_to_bronze(spark, lines, zones_, entity))
-        finish("landing_to_bronze")
-    if not done("bronze_to_silver"):
-        for_each_entity(lambda entity: bronze_to_silver(spark, zones_, entity))
-        finish("bronze_to_silver")
-    if not done("silver_to_gold"):
-        silver_to_gold(spark, zones_)
-        finish("silver_to_gold")
+    stages = {
+        "landing_to_bronze": lambda: for_each_entity(lambda entity: landing_to_bronze(spark, lines, zones_, entity)),
+        "bronze_to_silver": lambda: for_each_entity(lambda entity: bronze_to_silver(spark, zones_, entity)),
+        "silver_to_gold": lambda: silver_to_gold(spark, zones_),
+    }
+    behind = False
+    for name, stage in stages.items():
+        behind = behind or not fs.size(spark, zones_.marker(run, name))
+        if behind:
+            stage()
+            fs.write_text(spark, zones_.marker(run, name), name)
+    for name in stages:
+        fs.write_text(spark, zones_.marker(run, name), "")
     return zones.read_csv(spark, zones_.gold(), schemas.SUMMARY)

@@ -61,10 +61,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
 def export_single_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as exactly one CSV file with a header row below ``path``.
 
-    Only for small results such as a summary: all rows pass through one
-    task.  Returns the path of the single data file.
+    Only for small results such as a summary: ``df`` is worked out by many tasks
+    and its rows then meet in one.  Returns the path of the single data file.
     """
-    write_csv(df.coalesce(1), path)
+    write_csv(df.repartition(1), path)
     spark = df.sparkSession
     parts = [n for n in fs.list_names(spark, path) if n.startswith("part-")]
     if len(parts) != 1:

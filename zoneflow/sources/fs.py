@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file; 0 when it is missing."""
+    fs, p = _fs_path(spark, path)
+    return fs.getFileStatus(p).getLen() if fs.exists(p) else 0
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it is missing."""
     fs, p = _fs_path(spark, path)

@@ -102,8 +102,8 @@ def summary_as_json_messages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/topic/batch={last:09d}").select(F.decode("value", "UTF-8").alias("value"))
 
 
-def stream_console_debug(spark: SparkSession, root: str, rows: int = 1000) -> DataFrame:
-    """Print the running summary after each micro-batch, full width; returns the last one."""
+def stream_console_debug(spark: SparkSession, root: str) -> DataFrame:
+    """Print every group of the running summary after each micro-batch, full width; returns the last one."""
     out = work_dir(spark, "stream_console")
     table = BatchTable(spark, f"{out}/summary")
 
@@ -111,7 +111,7 @@ def stream_console_debug(spark: SparkSession, root: str, rows: int = 1000) -> Da
         df.persist()
         try:
             print(f"-- micro-batch {batch_id}")
-            df.show(rows, truncate=False)
+            df.show(max(df.count(), 1), truncate=False)
             table.write(df, batch_id)
         finally:
             df.unpersist()
@@ -120,8 +120,12 @@ def stream_console_debug(spark: SparkSession, root: str, rows: int = 1000) -> Da
     return table.read_latest().drop("batch_id")
 
 
-def streaming_app_entry(spark: SparkSession, root: str) -> DataFrame:
-    """Start the console query and the two-sink query together; stop both when either ends."""
+def streaming_app_entry(spark: SparkSession, root: str, finish_both: bool = True) -> DataFrame:
+    """Start the console query and the two-sink query together; stop both when either ends.
+
+    Over finite input each query ends by itself once it has read everything; with
+    ``finish_both`` the other one may then come to its own end.  A failed query stops the other.
+    """
     out = work_dir(spark, "stream_app")
     table = BatchTable(spark, f"{out}/summary")
     console = runner.start(
@@ -138,9 +142,9 @@ def streaming_app_entry(spark: SparkSession, root: str) -> DataFrame:
     )
     try:
         spark.streams.awaitAnyTermination()
-        # availableNow ends each query on its own; wait for the other one as well.
-        for q in (console, sinks):
-            q.awaitTermination()
+        if finish_both:
+            for q in (console, sinks):
+                q.awaitTermination()
     finally:
         for q in (console, sinks):
             if q.isActive:

@@ -113,7 +113,7 @@ def late_arrivals_batch(spark: SparkSession, counts: VersionedTable, newest: Ver
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        carried = newest.read(newest.latest_version(below=batch_id))
+        carried = newest.read_before(batch_id)
         flagged = flag_late(batch, carried).persist()
         try:
             counts.add_counts(late_counts(flagged), ["hour", "status"], ["n"], version=batch_id)
@@ -131,7 +131,7 @@ def redelivery_batch(kept: BatchTable, state: VersionedTable):
     """Micro-batch function: keep one copy per value within the hour, state bounded to two hours."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        carried = state.read(state.latest_version(below=batch_id))
+        carried = state.read_before(batch_id)
         with drop_redelivered_batch(batch, carried) as (rows, new_state):
             kept.write(rows, batch_id)
             state.replace(new_state, version=batch_id)

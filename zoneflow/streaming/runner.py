@@ -104,8 +104,3 @@ def fan_out_to(*writers: BatchFn) -> BatchFn:
             df.unpersist()
 
     return write
-
-
-def latest_batch(spark: SparkSession, path: str) -> int | None:
-    ids = [int(n.split("=")[1]) for n in fs.list_names(spark, path) if n.startswith("batch_id=")]
-    return max(ids) if ids else None
