@@ -36,9 +36,19 @@ def test_matches_equal_brute_force(planted):
                 edits = plain.fitting_distance(item, own)
                 if edits <= len(item) * 20 // 100:
                     expected[i, name] = edits
-    assert found.items() <= expected.items()
-    assert {k for k, edits in expected.items() if edits == 0} <= found.keys()
-    assert len(found) >= 0.95 * len(expected)
+    assert found == expected
+
+
+@pytest.mark.parametrize("fifth", [0, 2, 4])
+def test_copies_with_a_changed_fifth_are_found(spark, fifth):
+    rng = random.Random(fifth)
+    some = lambda n: [f"v{rng.randrange(3000)}" for _ in range(n)]
+    items = [some(n) for n in [5, 10, 20, 60, 200] * 4]
+    changed = [some(30) + item[: fifth * len(item) // 5] + ["new"] * (len(item) // 5) + item[(fifth + 1) * len(item) // 5 :] + some(30) for item in items]
+    rows = lambda texts: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = benchmark_matches(rows(changed), rows(items).withColumnRenamed("doc_id", "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(len(items))}
+    assert all(r["edits"] == len(items[r["item_id"]]) // 5 for r in found)
 
 
 def test_documents_without_items_stay(planted):
