@@ -51,6 +51,21 @@ def test_copies_with_a_changed_fifth_are_found(spark, fifth):
     assert all(r["edits"] == len(items[r["item_id"]]) // 5 for r in found)
 
 
+def test_copies_with_all_allowed_edits_are_found(spark):
+    rng = random.Random(5)
+    some = lambda n: [f"v{rng.randrange(3000)}" for _ in range(n)]
+    items = [some(n) for n in [5, 10, 20, 45, 100, 200] * 10]
+    texts = []
+    for item in items:
+        edited = list(item)
+        for at in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+            edited[at : at + 1] = rng.choice([[], ["new"], [edited[at], "more"]])
+        texts.append(some(30) + edited + some(30))
+    rows = lambda texts: spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = benchmark_matches(rows(texts), rows(items).withColumnRenamed("doc_id", "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(len(items))}
+
+
 def test_documents_without_items_stay(planted):
     docs, _, docs_df, items_df = planted
     held = {r["doc_id"] for r in benchmark_matches(docs_df, items_df).collect()}
