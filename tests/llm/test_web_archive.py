@@ -56,6 +56,17 @@ def test_parts_may_lie_in_different_files_or_be_missing(spark, pages):
     assert wa.assemble_captures(records.union(records)).count() == len(PAGES)
 
 
+def test_repeated_pages_keep_a_capture_for_each_row(spark):
+    rows = [(1, "http://a.org", "<p>x</p>")] * 2 + [(1, "http://b.org", "<p>x</p>"), (2, "http://c.org", "<p>x</p>")]
+    rows += [(None, "http://d.org", "<p>x</p>"), (None, "http://e.org", "<p>x</p>"), (3, None, None), (3, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    captures = wa.assemble_captures(wa.read_records(wa.write_archives(pages, wa.archive_folder(pages))))
+    urls = [r[0] for r in captures.select("response.target_uri").collect()]
+    assert sorted(urls, key=str) == sorted((url for _, url, _ in rows), key=str)
+    found = [(r["page"], r["record_type"], r["refers_to"]) for r in wa.capture_summary(captures).collect()]
+    assert sorted(found, key=str) == sorted([("1", "response", None)] * 3 + [("2", "revisit", "1")] + [("", "response", None)] * 2 + [("3", "response", None)] * 2, key=str)
+
+
 def test_every_record_is_a_gzip_member_of_its_own():
     data = wa.capture_records("7", "http://a.org/", "<p>x</p>", None, "2026-01-01T00:00:00Z")
     rows = list(wa.parse_records(gzip.GzipFile(fileobj=io.BytesIO(data)), True))

@@ -35,8 +35,8 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record_id(kind: str, page: str, digest: str) -> str:
-    return f"<urn:uuid:{uuid.UUID(bytes=hashlib.md5(f'{kind}/{page}/{digest}'.encode()).digest())}>"
+def _record_id(kind: str, page: str, row: int, digest: str) -> str:
+    return f"<urn:uuid:{uuid.UUID(bytes=hashlib.md5(f'{kind}/{page}/{row}/{digest}'.encode()).digest())}>"
 
 
 def _record(headers: list[tuple[str, str | None]], block: bytes) -> bytes:
@@ -46,12 +46,17 @@ def _record(headers: list[tuple[str, str | None]], block: bytes) -> bytes:
     return packer.compress(raw) + packer.flush()
 
 
-def capture_records(page: str, url: str | None, html: str | None, original: str | None, date: str) -> bytes:
-    """The compressed request, response or revisit, and metadata records of one page."""
+def capture_records(
+    page: str, url: str | None, html: str | None, original: str | None, date: str, row: int = 0, original_row: int | None = 0
+) -> bytes:
+    """The compressed request, response or revisit, and metadata records of one page.
+
+    ``row`` tells pages of equal id and payload apart, ``original_row`` is that of the original.
+    """
     payload = (html or "").encode()
     digest = payload_digest(payload)
     uri = None if url is None else "".join(c if c > " " else f"%{ord(c):02X}" for c in url)
-    own = _record_id("response", page, digest)
+    own = _record_id("response", page, row, digest)
     host, _, path = (uri or "").partition("://")[2].partition("/")
     common = [("WARC-Target-URI", uri), ("WARC-Date", date)]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -62,10 +67,10 @@ def capture_records(page: str, url: str | None, html: str | None, original: str
         *common,
         ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("WARC-Profile", SAME_PAYLOAD if revisit else None),
-        ("WARC-Refers-To", _record_id("response", original, digest) if revisit else None),
+        ("WARC-Refers-To", _record_id("response", original, original_row, digest) if revisit else None),
         ("Content-Type", "application/http; msgtype=response"),
     ]
-    beside = lambda kind, content: [("WARC-Type", kind), ("WARC-Record-ID", _record_id(kind, page, digest)), *common, ("WARC-Concurrent-To", own), ("Content-Type", content)]
+    beside = lambda kind, content: [("WARC-Type", kind), ("WARC-Record-ID", _record_id(kind, page, row, digest)), *common, ("WARC-Concurrent-To", own), ("Content-Type", content)]
     return (
         _record(beside("request", "application/http; msgtype=request"), f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode())
         + _record(answer, http + (b"" if revisit else payload))
@@ -78,12 +83,12 @@ def _write(folder: str, date: str):
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         out, name, size = None, "", 0
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+            for *page, row, original_row in zip(*(column.to_pylist() for column in batch.columns)):
                 if out is None:
                     # A new name for each attempt: only files of tasks that finished are listed in the result.
                     name, size = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                data = capture_records(*row, date)
+                data = capture_records(*page, date, row, original_row)
                 out.write(data)
                 size += len(data)
                 if size >= FILE_BYTES:
@@ -106,7 +111,7 @@ def write_archives(
     date: str = "2026-01-01T00:00:00Z",
     revisit_from: int = 0,
 ) -> DataFrame:
-    """Write three records for every page; returns the list of files (path).
+    """Write three records for every row of pages, repeated ones too; returns the list of files (path).
 
     Of pages with equal payloads of ``revisit_from`` bytes or more, the one with the smallest
     id is a response and the others revisit it.  ``folder`` is a URI in a store that all
@@ -114,13 +119,22 @@ def write_archives(
     and rows with a null id are written as responses.  Other columns are not read.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
-    rows = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size")
+    numbered = pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    # Saved, since a second computation may number the rows in another way.
+    rows = saved(numbered, "numbered-pages")
+    shared = (
+        rows.filter(F.col("id").isNotNull() & (F.col("size") >= revisit_from))
+        .groupBy("digest")
+        .agg(F.min(F.struct("id", "row")).alias("first"), F.count("id").alias("n"))
+        .filter("n > 1")
+        .select("digest", F.col("first.id").alias("original"), F.col("first.row").alias("original_row"))
     )
-    shared = rows.filter(F.col("size") >= revisit_from).groupBy("digest").agg(F.min("id").alias("original"), F.count("id").alias("n")).filter("n > 1")
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     original = F.when((F.col("id") != F.col("original")) & (F.col("size") >= revisit_from), F.col("original").cast("string"))
-    planned = rows.join(shared.drop("n"), "digest", "left").select(text("id").alias("page"), "url", "html", original.alias("original"))
+    planned = rows.join(shared, "digest", "left").select(text("id").alias("page"), "url", "html", original.alias("original"), "row", "original_row")
     store, root = pyarrow.fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     return saved(planned.mapInArrow(_write(folder, date), "path string"), "archive-list")
