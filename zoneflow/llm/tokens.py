@@ -9,6 +9,7 @@ encoding the whole text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -60,14 +61,17 @@ class _ByteLetters(dict):
 class TextEncoder:
     """Encodes Arrow string arrays with one tokenizer file.
 
-    Strings of special tokens inside a text are ordinary text.
+    Strings of added tokens inside a text, such as <|endoftext|>, become those tokens, as
+    the tokenizers library does by default.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts that are encoded whole. Added tokens may be looked for after lower-casing, so case does not count.
+        self.whole = "|".join([OTHER_SPACE, *(f"(?i:{t})" for t in added)])
         self.model = self.tokenizer.model
         self.letters = _ByteLetters()
         self.lower = self._ids(["Word"]) == self._ids(["word"]) and self._ids([" word"]) == self._ids(["word"])
@@ -124,7 +128,7 @@ class TextEncoder:
 
         Texts come in blocks of about ``limit`` bytes, one whole text at least.
         """
-        odd = pc.fill_null(pc.match_substring_regex(texts, OTHER_SPACE), False).to_numpy(zero_copy_only=False)
+        odd = pc.fill_null(pc.match_substring_regex(texts, self.whole), False).to_numpy(zero_copy_only=False)
         offsets, data = string_buffers(texts)
         for a, b in blocks(offsets, limit):
             part = odd[a:b]
