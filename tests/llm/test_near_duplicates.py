@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows
@@ -35,6 +36,17 @@ def test_families_equal_brute_force(spark):
     assert_same_rows(found, plain.components(rows, 2, 80))
 
 
+def test_pairs_at_the_threshold_share_a_bucket():
+    pairs = 20_000
+    values = np.random.default_rng(6).integers(0, 2**64, (pairs, 10), dtype=np.uint64)
+    begins = np.arange(pairs + 1) * 9
+    # Sets of 9 with 8 in common: 80 percent of their union.
+    left, right = (nd._half_keys(np.ascontiguousarray(part).ravel(), begins, nd.HALF_KEYS, nd.HASHES_PER_HALF) for part in (values[:, :9], values[:, 1:]))
+    same = left == right
+    met = same[:, : nd.HALF_KEYS].any(axis=1) & same[:, nd.HALF_KEYS :].any(axis=1)
+    assert np.count_nonzero(~met) <= pairs // 2000
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(nd, "BLOCK_NODES", 7)
     rng = random.Random(2)

@@ -20,7 +20,7 @@ from zoneflow.llm.words import mix, shingles, word_blocks
 from zoneflow.operators.components import connected_components
 from zoneflow.sinks.interim import saved
 
-HALF_KEYS = 10
+HALF_KEYS = 14
 HASHES_PER_HALF = 3
 #: A block of nodes that one task compares with another block.
 BLOCK_NODES = 1000
@@ -110,6 +110,15 @@ def _similar(size: int, percent: int):
     return run
 
 
+def _with_common_keys(nodes: DataFrame) -> DataFrame:
+    """The nodes with those half keys that another node has too; no other can be part of a shared table key."""
+    halves = nodes.select("node", F.explode(F.concat("left_keys", "right_keys")).alias("half"))
+    common = halves.groupBy("half").agg(F.count(F.lit(1)).alias("nodes")).filter("nodes > 1").select("half")
+    kept = halves.join(common, "half").groupBy("node").agg(F.collect_list("half").alias("common"))
+    only = lambda side: F.array_intersect(side, "common").alias(side)
+    return nodes.join(kept, "node").select("node", "n", only("left_keys"), only("right_keys"))
+
+
 def _table_keys(nodes: DataFrame) -> DataFrame:
     """Every node under each pair of its half keys."""
     pairs = F.flatten(F.transform("left_keys", lambda a: F.transform("right_keys", lambda b: F.xxhash64(a, b))))
@@ -195,6 +204,9 @@ def near_duplicates(
     copy.  In each bucket (a shared table key) every node is first compared with one
     hub; nodes of one hub still in different components are then compared with each
     other in blocks, so no candidate pair that could join two components is skipped.
+    A pair of similarity s shares no bucket, and is missed unless other documents join it,
+    with a chance of about 2 * (1 - s ** hashes_per_half) ** half_keys: 1 in 11,000 for
+    pairs at exactly 80 percent, less for closer ones.
 
     A null or empty text, or one without words, has no shingles and is alone in its
     group.  A row with a null id never names a group: alone it has a null
@@ -240,7 +252,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
         )
         .select("node", "example.id", "example.text_key", "n", "left_keys", "right_keys")
     )
-    keys = _table_keys(nodes)
+    keys = _table_keys(saved(_with_common_keys(nodes), "common-keys"))
     hubs = keys.groupBy("key").agg(F.min(F.struct("node", "n")).alias("hub"), F.max("node").alias("last")).filter("hub.node != last")
     members = saved(
         keys.join(hubs.select("key", "hub"), "key")
