@@ -10,9 +10,10 @@ from zoneflow.functions.json import decode_status, decode_value, value_text
 from zoneflow.functions.text import normalize_name
 from zoneflow.operators.redelivery import drop_redelivered
 from zoneflow.plans import medallion
+from zoneflow.sinks.buckets import BucketTable, hashed
 from zoneflow.sinks.tables import BatchTable, VersionedTable
 from zoneflow.sources import landing
-from zoneflow.streaming import monitors, summary
+from zoneflow.streaming import monitors
 
 MESSAGE = "topic string, partition int, offset long, timestamp timestamp, value binary"
 
@@ -30,11 +31,11 @@ def messages(spark, copies):
 @pytest.mark.parametrize("batches", [[0, 0], [0, 1, 1], [0, 0, 1]])
 def test_replayed_batches_change_nothing(spark, scratch, batches):
     table = VersionedTable(spark, f"{scratch}/{len(batches)}{sum(batches)}")
-    merged = VersionedTable(spark, f"{table.path}-merged")
+    merged = BucketTable(spark, f"{table.path}-merged", hashed(["k"], 4))
     for batch in batches:
         new = spark.createDataFrame([("a", 1), (f"b{batch}", 5)], "k string, n long")
         table.add_counts(new, ["k"], ["n"], version=batch)
-        merged.upsert(new, ["k"], version=batch)
+        merged.upsert(new, ["k"], batch=batch)
     last = max(batches)
     keys = [(f"b{i}", 5) for i in range(last + 1)]
     assert rows(table.read()) == sorted([("a", last + 1), *keys])
@@ -65,6 +66,8 @@ def test_invalid_bytes_become_replacement_characters(spark):
         ('{"sport":"x"} {"sport":"y"}', None, "not_json"),
         ('{"sport":"x"},{"sport":"y"}', None, "not_json"),
         ("{'sport':'x'}", None, "not_json"),
+        ('{"sport":"x"}}', None, "not_json"),
+        ('{"sport":"x"},"more":{"a":2}', None, "not_json"),
         ('[{"sport":"x"}]', None, "not_json"),
         ('{"sport":5}', "5", None),
         ('{"sport":"x","edition_id":"abc"}', "x", None),
@@ -99,11 +102,5 @@ def test_every_daily_run_refreshes_and_absent_columns_are_null(spark, scratch):
     assert bio["born"] is None and bio["name"] == "Ann"
 
 
-def test_streamed_join_is_salted(spark, sf):
-    joined = summary.summary_stream(spark.read.parquet(f"{sf}/result_messages.parquet"), spark.read.parquet(f"{sf}/athlete_bio.parquet"))
-    plan = joined._jdf.queryExecution().optimizedPlan().toString()
-    assert any("Join Inner" in line and "_salt" in line for line in plan.splitlines())
-
-
 def test_names_lose_every_edge_space(spark):
     assert spark.createDataFrame([("\t Ann \n Lee\t",)], "n string").select(normalize_name("n")).first()[0] == "ann lee"

@@ -30,11 +30,12 @@ def decode_value(text: Column, schema: T.StructType) -> Column:
     Text that is not exactly one JSON object (also one with anything after it, or
     with single quotes) gives null.
     """
-    # As a field of an outer object, anything after the value breaks the JSON.
+    # As the one element of a list and a field of an object, anything after the value breaks the JSON.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     outer = F.from_json(
         F.concat(F.lit('{"_":'), text, F.lit("}")), T.StructType([T.StructField("_", schema)]), {"allowSingleQuotes": "false"}
     )
-    return outer.getField("_")
+    return F.when(alone, outer.getField("_"))
 
 
 def decode_status(text: Column, schema: T.StructType) -> tuple[Column, Column]:

@@ -17,8 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.numbers import is_finite, to_number
+from zoneflow.schemas import SUMMARY_KEYS
 
 KEY = "athlete_id"
+MEASURES = ["height", "weight"]
+#: What running summaries count pairs by; whole counts add up alike in any order, sums of doubles would not.
+COUNTED = [*SUMMARY_KEYS, *MEASURES]
 _N = "_pairs"
 
 
@@ -133,3 +137,20 @@ def summary_by_bio_country(results: DataFrame, bio: DataFrame) -> DataFrame:
 def with_timestamp(df: DataFrame) -> DataFrame:
     """Stamp every row with the job's run time, one value per query."""
     return df.withColumn("calculation_timestamp", F.current_timestamp())
+
+
+def pair_counts(results: DataFrame, bio: DataFrame) -> DataFrame:
+    """Pairs of results and biographies per summary group (biography country) and pair of measures."""
+    pairs = pair_groups(results, bio, ["sport", "medal"], ["sex", "country_noc"])
+    measures = [F.col(f"{m}_num").alias(m) for m in MEASURES]
+    return pairs.groupBy(*SUMMARY_KEYS, *measures).agg(F.sum(_N).alias("pairs"))
+
+
+def averages(counts: DataFrame) -> DataFrame:
+    """One row per group from :func:`pair_counts`: the averages over its pairs, nulls left out."""
+
+    def mean(name: str) -> Column:
+        n = F.when(F.col(name).isNotNull(), F.col("pairs"))
+        return (F.sum(F.col(name) * n) / F.sum(n)).alias(f"avg_{name}")
+
+    return counts.groupBy(*SUMMARY_KEYS).agg(*map(mean, MEASURES))

@@ -9,6 +9,7 @@ country the athlete competed for.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -33,21 +34,36 @@ def results_as_messages(results: DataFrame) -> DataFrame:
     return typed.select(encode_row(typed.columns).alias("value"))
 
 
+def topic_enrichment(read: Callable[[], DataFrame], bio: DataFrame) -> tuple[DataFrame, Observation]:
+    """Average height and weight over the results that lie on a topic; the summary and the bio filter counts.
+
+    ``read`` gives the topic's records, from a broker or from files, up to the end that it
+    finds; the summary reads them once, so messages that arrive during the run are left out.
+    The counts (``rows_in``, ``rows_out``) are filled by the first action over the summary,
+    in the same pass that reads the biographies.
+    """
+    usable, counts = filter_usable_bios(bio)
+    decoded = topic_source.decoded_results(read(), keep=[], fields=SUMMARY_FIELDS)
+    return with_timestamp(summary_by_result_country(decoded, usable)), counts
+
+
 def batch_enrichment(
-    spark: SparkSession, results: DataFrame, bio: DataFrame, topic_path: str
+    results: DataFrame, bio: DataFrame, publish: Callable[[DataFrame], object], read: Callable[[], DataFrame]
 ) -> tuple[DataFrame, Observation]:
-    """Publish, read back, join and summarise; returns the summary and the bio filter counts.
+    """Publish the results as messages, read the topic back and summarise it; see :func:`topic_enrichment`.
 
-    The counts (``rows_in``, ``rows_out``) are filled by the first action over
-    the summary, in the same pass that reads the biographies.
+    ``publish`` takes a column ``value`` of JSON texts.
     """
-    usable, counts = filter_usable_bios(bio)
-    topic_sink.publish_files(results_as_messages(results), topic_path, RESULTS_TOPIC)
-    decoded = topic_source.decoded_results(
-        topic_source.read_file_topic(spark, topic_path), keep=[], fields=SUMMARY_FIELDS
-    )
-    summary = with_timestamp(summary_by_result_country(decoded, usable))
-    return summary, counts
+    publish(results_as_messages(results))
+    return topic_enrichment(read, bio)
+
+
+def through_files(spark: SparkSession, path: str) -> dict[str, Callable]:
+    """``publish`` and ``read`` for a file-backed topic."""
+    return {
+        "publish": lambda values: topic_sink.publish_files(values, path, RESULTS_TOPIC),
+        "read": lambda: topic_source.read_file_topic(spark, path),
+    }
 
 
 def log_counts(counts: Observation) -> None:

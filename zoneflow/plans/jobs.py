@@ -17,14 +17,15 @@ from zoneflow.functions.flags import parse_flag
 from zoneflow.functions.json import encode_row
 from zoneflow.functions.numbers import to_number
 from zoneflow.functions.text import clean_columns, clean_text
-from zoneflow.operators import enrich, identity, medals, model, participation, quality, stats, summaries
+from zoneflow.operators import enrich, identity, medals, model, participation, quality, reconcile, stats, summaries
 from zoneflow.operators.redelivery import drop_redelivered
 from zoneflow.plans import enrichment, ingest, medallion
+from zoneflow.plans.gold_refresh import GoldRefresh
 from zoneflow.session import work_dir
 from zoneflow.sinks import zones
-from zoneflow.sinks.tables import VersionedTable
+from zoneflow.sinks.buckets import summary_table
 from zoneflow.sinks.topic import publish_files
-from zoneflow.sources import jdbc, tables
+from zoneflow.sources import jdbc, landing, tables
 from zoneflow.sources import topic as topic_source
 
 
@@ -91,6 +92,16 @@ def orphan_results_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_results(tables.results(spark, root), tables.bios(spark, root))
 
 
+def orphan_result_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Biographies proposed by name and country for results whose athlete id has none."""
+    return reconcile.propose_biographies(tables.results(spark, root), tables.bios(spark, root))
+
+
+def bio_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Athletes that the biography database or the landing files lack or hold differently."""
+    return reconcile.compare_sources(tables.bios(spark, root), ingest.current_bios(tables.landing_lines(spark, root)))
+
+
 def country_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.country_mismatches(tables.results(spark, root), tables.bios(spark, root))
 
@@ -198,6 +209,11 @@ def height_weight_fit(spark: SparkSession, root: str) -> DataFrame:
     return stats.height_weight_fit(tables.bios(spark, root))
 
 
+def medal_body_difference(spark: SparkSession, root: str) -> DataFrame:
+    """Medallists compared with other competitors in height and weight, per sport and sex."""
+    return stats.medal_body_difference(tables.results(spark, root), tables.bios(spark, root))
+
+
 def athlete_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.identity_clusters(tables.bios(spark, root))
 
@@ -269,7 +285,7 @@ def batch_enrichment_summary(spark: SparkSession, root: str) -> DataFrame:
     """The batch job: its summary is written to a table, the bio filter counts logged from that pass."""
     out = work_dir(spark, "batch_enrichment")
     summary, counts = enrichment.batch_enrichment(
-        spark, tables.results(spark, root), tables.bios(spark, root), f"{out}/topic"
+        tables.results(spark, root), tables.bios(spark, root), **enrichment.through_files(spark, f"{out}/topic")
     )
     zones.write_parquet(summary, f"{out}/summary")
     enrichment.log_counts(counts)
@@ -278,15 +294,24 @@ def batch_enrichment_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_summary_to_table(spark: SparkSession, root: str) -> DataFrame:
     """The batch summary upserted twice into the summary table by group key."""
-    table = VersionedTable(spark, work_dir(spark, "summary_table"))
+    table = summary_table(spark, work_dir(spark, "summary_table"))
     for _ in range(2):
         summary, _ = enrichment.batch_enrichment(
-            spark, tables.results(spark, root), tables.bios(spark, root), work_dir(spark, "results_topic")
+            tables.results(spark, root), tables.bios(spark, root), **enrichment.through_files(spark, work_dir(spark, "results_topic"))
         )
         table.upsert(summary, schemas.SUMMARY_KEYS)
     return table.read()
 
 
+def topic_batch_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Average height and weight over the results that already lie on the topic."""
+    summary, counts = enrichment.topic_enrichment(lambda: tables.messages(spark, root), tables.bios(spark, root))
+    path = f"{work_dir(spark, 'topic_enrichment')}/summary"
+    zones.write_parquet(summary, path)
+    enrichment.log_counts(counts)
+    return spark.read.parquet(path)
+
+
 def dedupe_redelivered(spark: SparkSession, root: str) -> DataFrame:
     """Redelivered copies dropped over the whole topic at once."""
     return drop_redelivered(tables.messages(spark, root))
@@ -402,13 +427,13 @@ def landing_record_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def bio_upsert_from_landing(spark: SparkSession, root: str) -> DataFrame:
     """Landing biographies merged into a current table, then the last file merged again."""
-    return ingest.upsert_demo(
+    return ingest.merge_uploads(
         spark, tables.landing_lines(spark, root), "athlete_bio", schemas.BIO, ["athlete_id"], work_dir(spark, "bio_current")
     )
 
 
 def results_upsert_from_landing(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.upsert_demo(
+    return ingest.merge_uploads(
         spark,
         tables.landing_lines(spark, root),
         "athlete_event_results",
@@ -428,3 +453,32 @@ def landing_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
         )
     return ingest.read_ingested(spark, f"{out}/bronze", f"{out}/manifest")
 
+
+
+def bio_history_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each athlete's biography, with the uploads that brought and replaced it.
+
+    The newest upload is taken in by a second run.
+    """
+    lines, path = tables.landing_lines(spark, root), work_dir(spark, "bio_history")
+    own = landing.require_files(lines, ingest.BIO_ENTITY)
+    ingest.add_bio_versions(spark, own.filter(F.col("file_name") != ingest.newest_file(own)), path)
+    return ingest.add_bio_versions(spark, own, path)
+
+
+def gold_refresh_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The gold summary of all uploads but the newest, then brought up to date with that one."""
+    refresh = GoldRefresh(spark, work_dir(spark, "gold_refresh"), buckets=16)
+    lines = tables.landing_lines(spark, root)
+    number = landing.upload_number(F.col("file_name"))
+    newest = lines.agg(F.max(number)).first()[0]
+    refresh.run(lines.filter(number < newest))
+    refresh.run(lines)
+    return refresh.summary()
+
+
+def gold_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The groups of the gold summary that each upload added, removed or gave new averages."""
+    refresh = GoldRefresh(spark, work_dir(spark, "gold_changes"), buckets=16)
+    refresh.run_by_upload(tables.landing_lines(spark, root))
+    return refresh.change_feed()

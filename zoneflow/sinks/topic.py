@@ -39,9 +39,12 @@ def publish_files(
     else:
         batch = len(earlier)
     base = 0
-    if earlier:
-        last = spark.read.parquet(*[f"{path.rstrip('/')}/{n}" for n in earlier]).agg(F.max("offset")).first()[0]
-        base = 0 if last is None else last + 1
+    for name in reversed(earlier):
+        # Offsets grow from batch to batch, so the newest one with messages has the last offset.
+        last = spark.read.parquet(f"{path.rstrip('/')}/{name}").agg(F.max("offset")).first()[0]
+        if last is not None:
+            base = last + 1
+            break
     records = values.select(
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("value"), "UTF-8").alias("value"),

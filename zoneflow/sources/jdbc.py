@@ -61,3 +61,18 @@ def read_in_ranges(table: DataFrame, column: str, lower: int, upper: int, parts:
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str], mode: str = "append") -> None:
     """Write rows to a database table."""
     df.write.jdbc(url, table, mode=mode, properties=properties)
+
+
+def delete_batch(spark: SparkSession, url: str, table: str, batch_id: int, properties: dict[str, str]) -> None:
+    """Delete the rows of one micro-batch from a database table, in one statement run by the driver."""
+    jvm = spark.sparkContext._jvm
+    if "driver" in properties:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+    options = jvm.java.util.Properties()
+    for name, value in properties.items():
+        options.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, options)
+    try:
+        connection.createStatement().executeUpdate(f"DELETE FROM {table} WHERE batch_id = {int(batch_id)}")
+    finally:
+        connection.close()

@@ -38,8 +38,9 @@ def read_kafka_stream(
     return reader.load()
 
 
-def read_file_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of a file-backed topic."""
+def read_file_topic(spark: SparkSession, path: str, batch: int | None = None) -> DataFrame:
+    """Every record that a file-backed topic holds now, or those of one publication; later ones are left out."""
+    path = path if batch is None else f"{path}/batch={batch:09d}"
     return spark.read.parquet(path).select(*schemas.MESSAGE.fieldNames())
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow import schemas
-
+from zoneflow.operators import deliveries
 from zoneflow.session import work_dir
+from zoneflow.sinks.buckets import latest, summary_table
 from zoneflow.sinks.tables import BatchTable, VersionedTable
 from zoneflow.sources import tables
 from zoneflow.sources import topic as topic_source
-from zoneflow.streaming import monitors, runner, summary
+from zoneflow.streaming import monitors, runner, service, summary
 
 OUTPUT_TOPIC = "athlete_enriched_summary"
 
@@ -27,17 +28,16 @@ def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     return topic_source.read_file_topic_stream(spark, path, max_files_per_trigger)
 
 
-def _summary(spark: SparkSession, root: str) -> DataFrame:
-    return summary.summary_stream(message_stream(spark, root), tables.bios(spark, root))
+def run_summary(spark: SparkSession, source: DataFrame, bio: DataFrame, out: str, write: runner.BatchFn, changed_only: bool = False) -> None:
+    """Run the streaming summary to the end of its input; each micro-batch hands its summary to ``write``."""
+    running = summary.RunningSummary(spark, f"{out}/counts", lambda: bio)
+    runner.run_to_end(source.writeStream.foreachBatch(running.batches(write, changed_only)), f"{out}/checkpoint")
 
 
-def run_summary_history(spark: SparkSession, source: DataFrame, bio: DataFrame, out: str, mode: str = "complete") -> BatchTable:
+def run_summary_history(spark: SparkSession, source: DataFrame, bio: DataFrame, out: str, changed_only: bool = False) -> BatchTable:
     """Run the streaming summary; each micro-batch's output becomes its own slice of a batch table."""
     table = BatchTable(spark, f"{out}/summary")
-    frame = summary.summary_stream(source, bio)
-    runner.run_to_end(
-        frame.writeStream.outputMode(mode).foreachBatch(runner.to_batch_table(table)), f"{out}/checkpoint"
-    )
+    run_summary(spark, source, bio, out, runner.to_batch_table(table), changed_only)
     return table
 
 
@@ -56,106 +56,70 @@ def stream_summary_history(spark: SparkSession, root: str) -> DataFrame:
 def stream_summary_update(spark: SparkSession, root: str) -> DataFrame:
     """Only changed groups per micro-batch; the last emitted row of each group."""
     table = run_summary_history(
-        spark, message_stream(spark, root), tables.bios(spark, root), work_dir(spark, "stream_update"), mode="update"
+        spark, message_stream(spark, root), tables.bios(spark, root), work_dir(spark, "stream_update"), changed_only=True
     )
-    emitted = table.read_all()
-    keys = schemas.SUMMARY_KEYS
-    last = emitted.groupBy(*keys).agg(F.max_by(F.struct(*emitted.columns), "batch_id").alias("_r"))
-    return last.select(*[F.col(f"_r.{c}").alias(c) for c in schemas.SUMMARY.fieldNames()])
+    return latest(table.read_all(), schemas.SUMMARY_KEYS, ["batch_id"]).select(*schemas.SUMMARY.fieldNames())
 
 
 def stream_summary_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Changed groups merged per micro-batch into a table holding one current row per group."""
     out = work_dir(spark, "stream_upsert")
-    table = VersionedTable(spark, f"{out}/summary")
-    frame = _summary(spark, root)
-    runner.run_to_end(
-        frame.writeStream.outputMode("update").foreachBatch(runner.to_upsert_table(table, schemas.SUMMARY_KEYS)),
-        f"{out}/checkpoint",
-    )
+    table = summary_table(spark, f"{out}/summary")
+    run_summary(spark, message_stream(spark, root), tables.bios(spark, root), out, runner.to_upsert_table(table, schemas.SUMMARY_KEYS), changed_only=True)
     return table.read()
 
 
-def stream_fanout_sinks(spark: SparkSession, root: str) -> DataFrame:
-    """Each micro-batch written as JSON messages to the output topic and to the summary table."""
+def _fanned_out(spark: SparkSession, root: str) -> tuple[BatchTable, str]:
+    """The summary after each micro-batch, sent to the output topic and kept in a table; the table and the topic's folder."""
     out = work_dir(spark, "stream_fanout")
     table = BatchTable(spark, f"{out}/summary")
-    frame = _summary(spark, root)
-    runner.run_to_end(
-        frame.writeStream.outputMode("complete").foreachBatch(runner.fan_out(f"{out}/topic", OUTPUT_TOPIC, table)),
-        f"{out}/checkpoint",
-    )
-    return table.read_latest().drop("batch_id")
+    run_summary(spark, message_stream(spark, root), tables.bios(spark, root), out, runner.fan_out(f"{out}/topic", OUTPUT_TOPIC, table))
+    return table, f"{out}/topic"
+
+
+def stream_fanout_sinks(spark: SparkSession, root: str) -> DataFrame:
+    """Each micro-batch written as JSON messages to the output topic and to the summary table."""
+    return _fanned_out(spark, root)[0].read_latest().drop("batch_id")
 
 
 def summary_as_json_messages(spark: SparkSession, root: str) -> DataFrame:
     """The final streaming summary as JSON message values, read from the output topic."""
-    out = work_dir(spark, "stream_fanout")
-    table = BatchTable(spark, f"{out}/summary")
-    runner.run_to_end(
-        _summary(spark, root).writeStream.outputMode("complete").foreachBatch(
-            runner.fan_out(f"{out}/topic", OUTPUT_TOPIC, table)
-        ),
-        f"{out}/checkpoint",
-    )
-    last = max(table.batch_ids())
-    return spark.read.parquet(f"{out}/topic/batch={last:09d}").select(F.decode("value", "UTF-8").alias("value"))
+    table, topic = _fanned_out(spark, root)
+    return topic_source.read_file_topic(spark, topic, batch=max(table.batch_ids())).select(F.decode("value", "UTF-8").alias("value"))
 
 
 def stream_console_debug(spark: SparkSession, root: str) -> DataFrame:
     """Print every group of the running summary after each micro-batch, full width; returns the last one."""
     out = work_dir(spark, "stream_console")
     table = BatchTable(spark, f"{out}/summary")
-
-    def show_and_keep(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            print(f"-- micro-batch {batch_id}")
-            df.show(max(df.count(), 1), truncate=False)
-            table.write(df, batch_id)
-        finally:
-            df.unpersist()
-
-    runner.run_to_end(_summary(spark, root).writeStream.outputMode("complete").foreachBatch(show_and_keep), f"{out}/checkpoint")
+    write = runner.fan_out_to(runner.to_console, runner.to_batch_table(table))
+    run_summary(spark, message_stream(spark, root), tables.bios(spark, root), out, write)
     return table.read_latest().drop("batch_id")
 
 
-def streaming_app_entry(spark: SparkSession, root: str, finish_both: bool = True) -> DataFrame:
-    """Start the console query and the two-sink query together; stop both when either ends.
+def streaming_app_entry(spark: SparkSession, root: str) -> DataFrame:
+    """The console query and the two-sink query started together; the application ends when either does.
 
-    Over finite input each query ends by itself once it has read everything; with
-    ``finish_both`` the other one may then come to its own end.  A failed query stops the other.
+    Over finite input that is when the two-sink query has read everything.
     """
     out = work_dir(spark, "stream_app")
     table = BatchTable(spark, f"{out}/summary")
-    console = runner.start(
-        _summary(spark, root).writeStream.outputMode("complete").format("console").option("truncate", "false"),
-        f"{out}/console_checkpoint",
-        name="summary_console",
+    app = service.EnrichmentService(
+        message_stream(spark, root), lambda: tables.bios(spark, root), [runner.to_topic(f"{out}/topic", OUTPUT_TOPIC), runner.to_batch_table(table)],
+        out, changed_only=False,
     )
-    sinks = runner.start(
-        _summary(spark, root).writeStream.outputMode("complete").foreachBatch(
-            runner.fan_out(f"{out}/topic", OUTPUT_TOPIC, table)
-        ),
-        f"{out}/sinks_checkpoint",
-        name="summary_sinks",
-    )
-    try:
-        spark.streams.awaitAnyTermination()
-        if finish_both:
-            for q in (console, sinks):
-                q.awaitTermination()
-    finally:
-        for q in (console, sinks):
-            if q.isActive:
-                q.stop()
-        spark.streams.resetTerminated()
-    for q in (console, sinks):
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+    app.run(available_now=True)
     return table.read_latest().drop("batch_id")
 
 
+def stream_dedupe_late_copies(spark: SparkSession, root: str) -> DataFrame:
+    """One row per delivery of a message, corrected when a late copy changes it."""
+    out = work_dir(spark, "stream_deliveries")
+    table = deliveries.delivery_table(spark, f"{out}/deliveries")
+    runner.run_to_end(message_stream(spark, root).writeStream.foreachBatch(deliveries.deliveries_batch(table)), f"{out}/checkpoint")
+    return deliveries.read_deliveries(table)
+
+
 def stream_static_bio_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Running summary whose biography side is re-read for every micro-batch."""
     out = work_dir(spark, "stream_refresh")

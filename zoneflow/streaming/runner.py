@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from zoneflow.sinks import topic as topic_sink
-from zoneflow.sinks.tables import BatchTable, VersionedTable
+from zoneflow.sinks.buckets import BucketTable
+from zoneflow.sinks.tables import BatchTable
 from zoneflow.sources import fs, jdbc
 from zoneflow.functions.json import encode_row
 
@@ -26,14 +27,14 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
-    """Start a query with a checkpoint; by default it ends once the available input is processed."""
+def start(
+    writer: DataStreamWriter, checkpoint: str, available_now: bool = True, name: str | None = None, every: str = "10 seconds"
+) -> StreamingQuery:
+    """Start a query with a checkpoint; it ends once the available input is processed, or else looks for more ``every`` so often."""
     w = writer.option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)).start()
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
@@ -53,11 +54,11 @@ def to_batch_table(table: BatchTable) -> BatchFn:
     return write
 
 
-def to_upsert_table(table: VersionedTable, keys: list[str]) -> BatchFn:
-    """Each micro-batch is merged by key into a versioned table; version = batch id."""
+def to_upsert_table(table: BucketTable, keys: list[str]) -> BatchFn:
+    """Each micro-batch is merged by key into a table; one given again is skipped."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        table.upsert(df, keys, version=batch_id)
+        table.upsert(df, keys, batch=batch_id)
 
     return write
 
@@ -71,13 +72,21 @@ def fan_out(topic_path: str, topic: str, table: BatchTable) -> BatchFn:
     return fan_out_to(to_topic(topic_path, topic), to_batch_table(table))
 
 
+def to_console(df: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch as JSON, holding one partition at a time."""
+    print(f"-- micro-batch {batch_id}")
+    for row in df.select(encode_row(df.columns)).toLocalIterator():
+        print(row[0])
+
+
 def to_jdbc(url: str, table: str, properties: dict[str, str]) -> BatchFn:
     """Append each micro-batch, stamped with its batch id, to a database table.
 
-    A plain JDBC append cannot replace a replayed batch; readers tell copies
-    apart by ``batch_id`` (keep the rows of one id once).
+    Rows that an earlier attempt at the same batch left there are deleted first.
     """
+
     def write(df: DataFrame, batch_id: int) -> None:
+        jdbc.delete_batch(df.sparkSession, url, table, batch_id, properties)
         jdbc.write_jdbc(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), url, table, properties)
 
     return write
