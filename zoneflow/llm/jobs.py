@@ -18,6 +18,7 @@ from zoneflow.llm import (
     toxicity,
     url_filter,
     web_archive,
+    whitening,
 )
 from zoneflow.llm.url_filter import Rule
 from zoneflow.sources.tables import read_table
@@ -92,3 +93,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return web_archive.capture_summary(captures).select(
         F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to unit variance."""
+    return whitening.whiten_embeddings(read_table(spark, root, "embeddings"))
