@@ -14,6 +14,7 @@ from zoneflow.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    source_mix,
     token_files,
     toxicity,
     url_filter,
@@ -98,3 +99,14 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding on the four leading principal components, scaled to unit variance."""
     return whitening.whiten_embeddings(read_table(spark, root, "embeddings"))
+
+
+#: Weights that the sources of the corpus take in turn.
+SOURCE_WEIGHTS = (3, 1, 2)
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """A mix half as large again as the corpus, with at most two copies of any document."""
+    mix = source_mix.mix_sources(read_table(spark, root, "documents"), SOURCE_WEIGHTS, share=1.5, most_copies=2)
+    own = F.col("sources")[0]
+    return mix.select("doc_id", "size", own["size"].alias("source_size"), own["target"].alias("target"), "taken")
