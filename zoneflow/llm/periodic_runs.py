@@ -211,7 +211,7 @@ def _collapsed(words: Words, runs: np.ndarray, owner: np.ndarray) -> pa.Array:
     ends = words.ends[kept]
     marks = np.zeros(len(words.data) + 2, np.int8)
     marks[words.starts[kept]] += 1
-    np.subtract.at(marks, ends + followed, 1)
+    marks[ends + followed] -= 1
     data = words.data.copy()
     data[ends[followed]] = 0x20
     lengths = np.bincount(text, ends - words.starts[kept] + followed, len(words.counts)).astype(np.int64)
