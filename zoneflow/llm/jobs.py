@@ -92,7 +92,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     captures = web_archive.assemble_captures(web_archive.read_records(files, keep_payload=False))
     kind = pages.schema["page_id"].dataType
     return web_archive.capture_summary(captures).select(
-        F.col("page").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
+        F.col("page").try_cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
     )
 
 

@@ -1,7 +1,7 @@
 """Web captures as WARC archives: written by page, read back by transaction.
 
-A capture is three records: the request, the response (or a revisit, which names the
-response that holds the same payload) and metadata.  They may lie in different files;
+A capture is three records: the request, the response (or a revisit, whose digest is that
+of the response with the same payload) and metadata.  They may lie in different files;
 their concurrent-to identifiers bring them together again.
 """
 
@@ -47,27 +47,29 @@ def _record(headers: list[tuple[str, str | None]], block: bytes) -> bytes:
 
 
 def capture_records(
-    page: str, url: str | None, html: str | None, original: str | None, date: str, row: int = 0, original_row: int | None = 0
+    page: str, url: str | None, html: str | None, revisit: bool | None, date: str, row: int = 0, original_url: str | None = None
 ) -> bytes:
     """The compressed request, response or revisit, and metadata records of one page.
 
-    ``row`` tells pages of equal id and payload apart, ``original_row`` is that of the original.
+    ``row`` tells pages of equal id and payload apart.  A revisit names the digest, and the URL,
+    of the response that holds its payload.
     """
     payload = (html or "").encode()
     digest = payload_digest(payload)
-    uri = None if url is None else "".join(c if c > " " else f"%{ord(c):02X}" for c in url)
+    encoded = lambda u: None if u is None else "".join(c if c > " " else f"%{ord(c):02X}" for c in u)
+    uri = encoded(url)
     own = _record_id("response", page, row, digest)
     host, _, path = (uri or "").partition("://")[2].partition("/")
     common = [("WARC-Target-URI", uri), ("WARC-Date", date)]
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    revisit = original is not None
     answer = [
         ("WARC-Type", "revisit" if revisit else "response"),
         ("WARC-Record-ID", own),
         *common,
         ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("WARC-Profile", SAME_PAYLOAD if revisit else None),
-        ("WARC-Refers-To", _record_id("response", original, original_row, digest) if revisit else None),
+        ("WARC-Refers-To-Target-URI", encoded(original_url) if revisit else None),
+        ("WARC-Refers-To-Date", date if revisit else None),
         ("Content-Type", "application/http; msgtype=response"),
     ]
     beside = lambda kind, content: [("WARC-Type", kind), ("WARC-Record-ID", _record_id(kind, page, row, digest)), *common, ("WARC-Concurrent-To", own), ("Content-Type", content)]
@@ -83,12 +85,12 @@ def _write(folder: str, date: str):
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         out, name, size = None, "", 0
         for batch in batches:
-            for *page, row, original_row in zip(*(column.to_pylist() for column in batch.columns)):
+            for *page, row, original_url in zip(*(column.to_pylist() for column in batch.columns)):
                 if out is None:
                     # A new name for each attempt: only files of tasks that finished are listed in the result.
                     name, size = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{root}/{name}", compression=None)
-                data = capture_records(*page, date, row, original_row)
+                data = capture_records(*page, date, row, original_url)
                 out.write(data)
                 size += len(data)
                 if size >= FILE_BYTES:
@@ -119,22 +121,21 @@ def write_archives(
     and rows with a null id are written as responses.  Other columns are not read.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
-    numbered = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"),
-        F.monotonically_increasing_id().alias("row"),
+    rows = pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size")
     )
-    # Saved, since a second computation may number the rows in another way.
-    rows = saved(numbered, "numbered-pages")
     shared = (
         rows.filter(F.col("id").isNotNull() & (F.col("size") >= revisit_from))
         .groupBy("digest")
-        .agg(F.min(F.struct("id", "row")).alias("first"), F.count("id").alias("n"))
+        .agg(F.min(F.struct("id", "url")).alias("first"), F.count("id").alias("n"))
         .filter("n > 1")
-        .select("digest", F.col("first.id").alias("original"), F.col("first.row").alias("original_row"))
+        .select("digest", F.col("first.id").alias("original"), F.col("first.url").alias("original_url"))
+    )
+    again = (F.col("id") != F.col("original")) & (F.col("size") >= revisit_from)
+    # The number only tells the record ids of one run apart, so it may differ if a task runs again.
+    planned = rows.join(shared, "digest", "left").select(
+        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("page"), "url", "html", again.alias("revisit"), F.monotonically_increasing_id().alias("row"), "original_url"
     )
-    text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    original = F.when((F.col("id") != F.col("original")) & (F.col("size") >= revisit_from), F.col("original").cast("string"))
-    planned = rows.join(shared, "digest", "left").select(text("id").alias("page"), "url", "html", original.alias("original"), "row", "original_row")
     store, root = pyarrow.fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     return saved(planned.mapInArrow(_write(folder, date), "path string"), "archive-list")
@@ -188,8 +189,8 @@ def _read(keep_payload: bool):
 
 
 def read_records(files: DataFrame, keep_payload: bool = True) -> DataFrame:
-    """Every record of the listed archives."""
-    return files.select("path").repartition("path").mapInArrow(_read(keep_payload), RECORD)
+    """Every record of the listed archives, read by as many tasks as there are files."""
+    return files.select("path").repartition(max(1, files.count()), "path").mapInArrow(_read(keep_payload), RECORD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -207,13 +208,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def capture_summary(captures: DataFrame) -> DataFrame:
-    """page, payload_bytes, payload_digest, record_type and refers_to (the page a revisit refers to)."""
-    flat = captures.select(
-        F.col("capture_id"), F.col("metadata.page").alias("page"), "response.payload_bytes", "response.payload_digest",
-        F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("_original"),
+    """page, payload_bytes, payload_digest, record_type and refers_to (the page whose response has a revisit's payload)."""
+    flat = saved(
+        captures.select(F.col("metadata.page").alias("page"), "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type")),
+        "captures",
     )
-    named = flat.select(F.col("capture_id").alias("_original"), F.col("page").alias("refers_to"))
-    return flat.join(named, "_original", "left").select("page", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    again = flat.filter("record_type = 'revisit'")
+    held = flat.filter("record_type = 'response' and page != ''").join(again.select("payload_digest"), "payload_digest", "left_semi")
+    held = held.groupBy("payload_digest").agg(F.min("page").alias("refers_to"))
+    others = flat.filter("record_type is distinct from 'revisit'").withColumn("refers_to", F.lit(None).cast("string"))
+    return again.join(held, "payload_digest", "left").select(others.columns).unionByName(others)
 
 
 def archive_folder(pages: DataFrame) -> str:
