@@ -52,6 +52,11 @@ def test_odd_rows(odd_docs):
     assert all(math.isfinite(r["score"]) and r["score"] < 0 for r in rows)
 
 
+def test_texts_without_words(spark):
+    rows = mm.score_texts(spark.createDataFrame([(i, None if i % 2 else "") for i in range(20)], "doc_id long, text string")).collect()
+    assert len(rows) == 20 and all(-1 < r["score"] < 0 for r in rows)
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_few_rows(odd_docs, rows):
     assert len(mm.score_texts(odd_docs.limit(rows)).collect()) == rows

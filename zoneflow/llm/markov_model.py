@@ -9,12 +9,13 @@ cluster.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ ROUNDS = 4
 #: Tokens of a stretch; texts are learnt in stretches, and scored in stretches that are chained exactly.
 STRETCH = 256
 BLOCK_BYTES = 1 << 21
+#: Blocks that are looked up together.
+GROUP_BLOCKS = 8
 END = np.uint64(0x0E0D)
 
 
@@ -38,8 +41,20 @@ def is_held_out(id_col: str):
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 7 == 2, F.lit(False))
 
 
-def _index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each block of texts: its documents, its distinct words, and its tokens as places among them."""
+@dataclass
+class _Part:
+    """A block of texts on its way into a group: its tokens as places among its own distinct words."""
+
+    ids: pa.Array
+    held: np.ndarray
+    lengths: np.ndarray
+    distinct: np.ndarray
+    endings: np.ndarray
+    training: np.ndarray
+    tokens: np.ndarray
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
     for batch in batches:
         for a, b, words in word_blocks(batch.column(1), limit=BLOCK_BYTES):
             lengths = words.counts + 1
@@ -50,21 +65,40 @@ def _index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             endings[tokens != END] = RangeHasher(words.data, lower=True)(np.maximum(words.ends - ENDING, words.starts), words.ends) % np.uint64(SHARED_CLASSES)
             held = np.asarray(batch.column(2).slice(a, b - a).to_pylist(), bool)
             training = np.bincount(which, np.repeat(~held, lengths), len(distinct)).astype(np.int64)
-            one = lambda values, kind: pa.ListArray.from_arrays([0, len(values)], pa.array(values, kind))
-            ids = batch.column(0).slice(a, b - a)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([uuid.uuid4().int >> 65]),
-                    pa.ListArray.from_arrays([0, len(ids)], pa.concat_arrays([ids])),
-                    one(held, pa.bool_()),
-                    one(lengths, pa.int64()),
-                    one(distinct.view(np.int64), pa.int64()),
-                    one(endings[example], pa.int64()),
-                    one(training, pa.int64()),
-                    pa.array([which.astype("<i4").tobytes()]),
-                ],
-                names=["block", "ids", "held", "lengths", "words", "endings", "training", "tokens"],
-            )
+            yield _Part(batch.column(0).slice(a, b - a), held, lengths, distinct, endings[example], training, which.astype(np.uint32))
+
+
+def _index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each group of blocks: its documents, its distinct words, and its tokens as places among them.
+
+    Blocks share the list of words, which are looked up on the cluster once for each group.
+    """
+    task = TaskContext.get().partitionId() << 32
+    parts = _parts(batches)
+    number = 0
+    while group := list(islice(parts, GROUP_BLOCKS)):
+        words, place = np.unique(np.concatenate([p.distinct for p in group]), return_inverse=True)
+        endings = np.zeros(len(words), np.int16)
+        endings[place] = np.concatenate([p.endings for p in group])
+        training = np.bincount(place, np.concatenate([p.training for p in group]), len(words)).astype(np.int64)
+        ends = np.cumsum([len(p.distinct) for p in group])
+        tokens = np.concatenate([place[end - len(p.distinct) : end][p.tokens].astype("<u4") for end, p in zip(ends, group)])
+        one = lambda values, kind: pa.ListArray.from_arrays([0, len(values)], pa.array(values, kind))
+        ids = pa.concat_arrays([p.ids for p in group])
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([task + number]),
+                pa.ListArray.from_arrays([0, len(ids)], ids),
+                one(np.concatenate([p.held for p in group]), pa.bool_()),
+                one(np.concatenate([p.lengths for p in group]), pa.int64()),
+                one(words.view(np.int64), pa.int64()),
+                one(endings, pa.int16()),
+                one(training, pa.int64()),
+                pa.array([pa.compress(tokens.tobytes(), "zstd", asbytes=True)]),
+            ],
+            names=["block", "ids", "held", "lengths", "words", "endings", "training", "tokens"],
+        )
+        number += 1
 
 
 @dataclass
@@ -78,13 +112,6 @@ class Vocabulary:
     shared_total: np.ndarray
     shared_distinct: np.ndarray
 
-    def classes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        shared = OWN_CLASSES + endings
-        if not len(self.own):
-            return shared
-        at = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
-        return np.where(self.own[at] == words, at, shared)
-
     def log_inside(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """log10 of a word's chance inside its class; the words never seen count as one more word."""
         k = np.maximum(classes - OWN_CLASSES, 0)
@@ -116,14 +143,15 @@ def _code(vocabulary: Vocabulary):
         schema = ["id", "held_out", "n_tokens", "n_known", "base_score", "inside", "classes"]
         kinds = [block.schema.field("ids").type.value_type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
         parts = []
-        counts = None
         for i in range(len(block)):
-            words = np.array(block["words"][i].values).view(np.uint64)
-            counts = np.zeros(len(words))
-            counts[known["place"].to_numpy()] = known["count"].to_numpy()
-            classes = vocabulary.classes(words, np.array(block["endings"][i].values))
-            tokens = np.frombuffer(block["tokens"][i].as_py(), "<i4")
+            classes = np.array(block["endings"][i].values).astype(np.int64) + OWN_CLASSES
+            counts = np.zeros(len(classes))
+            place, own = np.divmod(known["place_own"].to_numpy(), OWN_CLASSES + 1)
+            own -= 1
+            counts[place] = known["count"].to_numpy()
+            classes[place[own >= 0]] = own[own >= 0]
             lengths = np.array(block["lengths"][i].values)
+            tokens = np.frombuffer(pa.decompress(block["tokens"][i].as_py(), int(4 * lengths.sum()), "zstd"), "<u4")
             first = np.concatenate([[0], np.cumsum(lengths)])
             base = np.log10((counts + 1) / (vocabulary.total + vocabulary.distinct + 1))
             total = lambda values: np.add.reduceat(values[tokens], first[:-1])
@@ -200,7 +228,7 @@ class MarkovModel:
         """
         table, lengths, opens = stretches(tokens, first)
         order = np.argsort(-lengths, kind="stable")
-        table, lengths = table[order], lengths[order]
+        table, lengths, first_of_all = table[order], lengths[order], opens[order]
         emit = np.ascontiguousarray(self.emit.T)
         width = table.shape[1]
         active = np.searchsorted(-lengths, -np.arange(1, width + 1), "right")
@@ -208,7 +236,11 @@ class MarkovModel:
         logs = np.zeros(len(lengths))
         for t in range(width):
             n = active[t]
-            part = (matrix[:n].reshape(-1, STATES) @ self.move).reshape(n, STATES, STATES) * emit[table[:n, t]][:, None, :]
+            part = (matrix[:n].reshape(-1, STATES) @ self.move).reshape(n, STATES, STATES)
+            if t == 0:
+                # No move leads to the first token of a sequence.
+                part[first_of_all] = matrix[first_of_all]
+            part *= emit[table[:n, t]][:, None, :]
             if t % 8 == 7 or t == width - 1:
                 scale = part.max((1, 2))
                 part /= scale[:, None, None]
@@ -219,13 +251,12 @@ class MarkovModel:
         begins = np.flatnonzero(opens)
         number = np.diff(np.append(begins, len(opens)))
         out = np.zeros(len(begins))
-        # Solve for the state before the first token, so that one move leads to the start chances.
-        state = np.tile(np.linalg.solve(self.move.T, self.start), (len(begins), 1))
+        state = np.tile(self.start, (len(begins), 1))
         for k in range(number.max(initial=0)):
             own = np.flatnonzero(number > k)
             at = place[begins[own] + k]
             state[own] = np.einsum("ni,nij->nj", state[own], matrix[at])
-            scale = np.abs(state[own]).sum(1)
+            scale = state[own].sum(1)
             state[own] /= scale[:, None]
             out[own] += np.log10(scale) + logs[at]
         return out + np.log10(np.maximum(state.sum(1), 1e-300))
@@ -293,17 +324,21 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks = saved(
         source.mapInArrow(
             _index_words,
-            f"block long, ids array<{kind}>, held array<boolean>, lengths array<long>, words array<long>, endings array<long>, training array<long>, tokens binary",
+            f"block long, ids array<{kind}>, held array<boolean>, lengths array<long>, words array<long>, endings array<smallint>, training array<long>, tokens binary",
         ),
         "word-blocks",
     )
     spread = blocks.select(F.explode(F.arrays_zip("words", "endings", "training")).alias("w")).filter("w.training > 0")
     counts = saved(spread.groupBy(F.col("w.words").alias("word")).agg(F.first("w.endings").alias("ending"), F.sum("w.training").alias("count")), "word-counts")
     vocabulary = _vocabulary(counts)
+    # The few frequent words have classes of their own; a table of bounded size tells which.
+    frequent = docs.sparkSession.createDataFrame([(w, i) for i, w in enumerate(vocabulary.own.view(np.int64).tolist())], "word long, own int")
+    classed = counts.join(F.broadcast(frequent), "word", "left").select("word", "count", F.coalesce("own", F.lit(-1)).alias("own"))
     places = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known = places.join(counts.select("word", "count"), "word").select(F.col("block").alias("of_block"), F.col("place").cast("long").alias("place"), "count")
+    known = places.join(classed, "word").select(F.col("block").alias("of_block"), (F.col("place").cast("long") * (OWN_CLASSES + 1) + F.col("own") + 1).alias("place_own"), "count")
+    # The words themselves stay behind: tokens, lengths and endings are all that is left to say.
     coded = saved(
-        blocks.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(
+        blocks.drop("words", "training").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(
             _code(vocabulary),
             f"id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, inside double, classes binary",
         ),
