@@ -59,7 +59,7 @@ def test_one_document_of_each_group_stays(odd_docs):
     left = nd.without_near_duplicates(odd_docs, shingle=2)
     assert left.columns == odd_docs.columns
     kept = [(r["doc_id"], r["text"]) for r in left.collect()]
-    expected = [row for row, found in zip(ODD_ROWS, plain.components(ODD_ROWS, 2, 80)) if found[3]]
+    expected = {row for row, found in zip(ODD_ROWS, plain.components(ODD_ROWS, 2, 80)) if found[3]}
     assert_same_rows(kept, expected)
 
 

@@ -221,14 +221,19 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that near_duplicates marks as kept, with all their columns.
+    """One row of each group of near_duplicates, with all its columns: one with the smallest id.
 
-    Repeated rows of one id and text are one document and stay together.
+    Rows without words are groups of their own, each id, null included, and text once.
     """
-    copies = _grouped(docs, id_col, text_col, shingle, percent, HALF_KEYS, HASHES_PER_HALF).filter("not kept")
-    copies = copies.select(F.col("id").alias("_copy_id"), F.col("text_key").alias("_copy_key")).distinct()
-    same = docs[id_col].eqNullSafe(copies["_copy_id"]) & (F.xxhash64(docs[text_col]) == copies["_copy_key"])
-    return docs.join(copies, same, "left_anti")
+    found = saved(_grouped(docs, id_col, text_col, shingle, percent, HALF_KEYS, HASHES_PER_HALF).select("group", "id", "text_key"), "groups")
+    # A group without any id is known by its least text.
+    first = found.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first"))
+    rows = found.groupBy("group", "id", "text_key").agg(F.count(F.lit(1)).alias("n")).join(first, "group")
+    leads = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key"))
+    others = rows.withColumn("leads", leads).filter("n > 1 or not leads").select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "leads")
+    same = lambda side: docs[id_col].eqNullSafe(side["_id"]) & (F.xxhash64(docs[text_col]) == side["_key"])
+    repeated = others.filter("leads")
+    return docs.join(others, same(others), "left_anti").unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent: int, half_keys: int, hashes_per_half: int) -> DataFrame:
@@ -270,11 +275,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
 
     groups = nodes.select("node", "id").join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label"))
     smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
-    named = groups.join(smallest, "label").select(F.col("node").alias("set_id"), "component_id")
+    named = groups.join(smallest, "label").select(F.col("node").alias("set_id"), "component_id", "label")
     found = signs.select("id", "text_key", "n_shingles", "set_id").join(named, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    alone = F.concat_ws("/", F.coalesce(F.col("id").cast("string"), F.lit("-")), "text_key")
     return found.select(
-        "id", "text_key", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        "id", "text_key", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"),
+        F.coalesce(F.col("label").cast("string"), alone).alias("group"),
     )
 
 
