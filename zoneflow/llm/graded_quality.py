@@ -84,10 +84,14 @@ def fit_grades(texts: pa.Array, ratings: np.ndarray, rounds: int = 150, rate: fl
     weights = np.zeros(SLOTS)
     if len(grades) < 2:
         return GradeModel(weights, cuts, grades if len(grades) else np.zeros(1))
-    slots, first = text_features(*string_buffers(texts))
-    length = np.diff(first)
-    owner = np.repeat(np.arange(len(length)), length)
-    pairs, number = np.unique(owner[:, None] * np.int64(SLOTS) + slots, return_counts=True)
+    length, counted = np.zeros(len(texts), np.int64), []
+    offsets, data = string_buffers(texts)
+    for a, b in blocks(offsets, 1 << 18):
+        slots, first = text_features(offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]])
+        length[a:b] = np.diff(first)
+        owner = np.repeat(np.arange(a, b), length[a:b])
+        counted.append(np.unique(owner[:, None] * np.int64(SLOTS) + slots, return_counts=True))
+    pairs, number = (np.concatenate(part) for part in zip(*counted))
     owner, slot = pairs // SLOTS, pairs % SLOTS
     value = number / np.maximum(length[owner], 1)
     first = np.searchsorted(owner, np.arange(len(length) + 1))
@@ -174,5 +178,6 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, id_col: str, text_col: str
     rated = ratings.filter(F.col(rating_col).isNotNull()).select(id_col, F.col(rating_col).cast("double").alias("_rating"))
     drawn = rated.orderBy(F.xxhash64(id_col), id_col, "_rating").limit(sample)
     rows = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(drawn), id_col)
-    rows = rows.orderBy(id_col, "_text", "_rating").select("_text", "_rating").toArrow()
+    # One text stands for all rows of a repeated id, so the driver never gets more than the sample.
+    rows = rows.groupBy(id_col, "_rating").agg(F.min("_text").alias("_text")).orderBy(id_col, "_rating").select("_text", "_rating").toArrow()
     return fit_grades(rows["_text"].combine_chunks(), rows["_rating"].to_numpy())

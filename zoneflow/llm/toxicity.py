@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.rows import keep_rows
-from zoneflow.llm.words import RangeHasher, blocks, split_words, string_buffers
+from zoneflow.llm.words import RangeHasher, Words, blocks, split_words, string_buffers
 
 WINDOW, STRIDE = 32, 16
 #: Words, and beginnings and endings of words, count only if so many texts of the sample have them.
@@ -47,14 +47,19 @@ class Windows:
         return Windows(self.words[held[:-1]], self.characters[held[:-1]], members[:-1].reshape(shape), self.text[rows])
 
 
+def _spans(words: Words, some: np.ndarray) -> np.ndarray:
+    """Hashes of the beginnings and endings of some of the words, a row each."""
+    starts, ends = words.starts[some], words.ends[some]
+    hasher = RangeHasher(words.data, lower=True)
+    spans = [hasher(starts, np.minimum(starts + k, ends)) for k in BEGINNINGS]
+    spans += [hasher(np.maximum(ends - k, starts), ends) + np.uint64(1) for k in ENDINGS]
+    return np.stack(spans, 1)
+
+
 def text_windows(offsets: np.ndarray, data: np.ndarray) -> Windows:
     """All windows of the texts: WINDOW words long, one every STRIDE words, one for a text without words."""
     words = split_words(offsets, data)
     _, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-    starts, ends = words.starts[example], words.ends[example]
-    hasher = RangeHasher(data, lower=True)
-    spans = [hasher(starts, np.minimum(starts + k, ends)) for k in BEGINNINGS]
-    spans += [hasher(np.maximum(ends - k, starts), ends) + np.uint64(1) for k in ENDINGS]
     counts = words.counts
     number = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1)
     first = np.concatenate([[0], np.cumsum(number)])
@@ -64,14 +69,32 @@ def text_windows(offsets: np.ndarray, data: np.ndarray) -> Windows:
     inside = at < words.first[text + 1][:, None]
     members = np.full(at.shape, len(example), np.int32)
     members[inside] = which[at[inside]]
-    return Windows(words.hashes[example], np.stack(spans, 1), members, text)
+    return Windows(words.hashes[example], _spans(words, example), members, text)
 
 
-def _common(hashes: np.ndarray, which: np.ndarray, text: np.ndarray, least: int) -> np.ndarray:
-    """The hashes, sorted, that ``least`` texts have; row i says that text[i] has hashes[which[i]]."""
-    known, place = np.unique(hashes, return_inverse=True)
-    pairs = np.unique(text * np.int64(len(known)) + place[which])
-    return known[np.bincount(pairs % max(len(known), 1), minlength=len(known)) >= least]
+def _common(texts: pa.Array, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and of beginnings and endings, that ``least`` texts have; counted block by block."""
+    found: tuple[list, list] = ([], [])
+    offsets, data = string_buffers(texts)
+    for a, b in blocks(offsets, 1 << 18):
+        words = split_words(offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]])
+        text = np.repeat(np.arange(b - a), words.counts)
+        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        pairs = np.unique(text * np.int64(len(first)) + which)
+        word, text = pairs % max(len(first), 1), pairs // max(len(first), 1)
+        found[0].append(np.unique(words.hashes[first][word], return_counts=True))
+        spans = _spans(words, first)[word]
+        known, place = np.unique(spans, return_inverse=True)
+        each = np.unique(np.repeat(text, spans.shape[1]) * np.int64(max(len(known), 1)) + place.ravel())
+        found[1].append((known, np.bincount(each % max(len(known), 1), minlength=len(known))))
+
+    def total(parts: list) -> np.ndarray:
+        if not parts:
+            return np.zeros(0, np.uint64)
+        hashes, place = np.unique(np.concatenate([h for h, _ in parts]), return_inverse=True)
+        return hashes[np.bincount(place, np.concatenate([n for _, n in parts]), len(hashes)) >= least]
+
+    return total(found[0]), total(found[1])
 
 
 def _rows_of(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -180,15 +203,7 @@ class ToxicityModel:
 
 def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, batch: int = 32, rate: float = 0.01, least: int = LEAST_TEXTS) -> ToxicityModel:
     """Fit to texts marked toxic or not; each text teaches by its most toxic window."""
-    every = text_windows(*string_buffers(texts))
-    window, place = np.nonzero(every.members < len(every.words))
-    member, text = every.members[window, place], every.text[window]
-    endings = every.characters.shape[1]
-    spans = member[:, None] * endings + np.arange(endings)
-    model = ToxicityModel(
-        _common(every.words, member, text, least), _common(every.characters.ravel(), spans.ravel(), np.repeat(text, endings), least)
-    )
-    first = np.searchsorted(every.text, np.arange(len(texts) + 1))
+    model = ToxicityModel(*_common(texts, least))
     rng = np.random.default_rng(11)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
     step = 0
@@ -196,8 +211,8 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 6, batch: int = 32,
         order = rng.permutation(len(texts))
         for at in range(0, len(order), batch):
             chosen = order[at : at + batch]
-            w = every.take(np.concatenate([np.arange(first[i], first[i + 1]) for i in chosen]))
-            begins = np.concatenate([[0], np.cumsum(first[chosen + 1] - first[chosen])])
+            w = text_windows(*string_buffers(texts.take(pa.array(chosen))))
+            begins = np.searchsorted(w.text, np.arange(len(chosen) + 1))
             logits = model.forward(w)
             w = w.take(np.array([a + logits[a:b].argmax() for a, b in zip(begins, begins[1:])]))
             if not len(w.words):
@@ -239,7 +254,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str, text_col: st
     for value in (1, 0):
         part = marked.filter(F.col("toxic") == value).orderBy(F.xxhash64(id_col), id_col).limit(sample // 2)
         drawn = part if drawn is None else drawn.union(part)
-    rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(drawn), id_col).orderBy(id_col, "text", "toxic").select("text", "toxic").toArrow()
+    rows = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(drawn), id_col)
+    # One text stands for all rows of a repeated id, so the driver never gets more than the sample.
+    rows = rows.groupBy(id_col, "toxic").agg(F.min("text").alias("text")).orderBy(id_col, "toxic").select("text", "toxic").toArrow()
     return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.float32))
 
 
