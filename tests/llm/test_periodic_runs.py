@@ -4,7 +4,6 @@ import hashlib
 import random
 
 import numpy as np
-import pytest
 
 from tests.llm.plain import words
 from zoneflow.llm.periodic_runs import collapse_runs, find_runs, run_summary, transform, transform_back
