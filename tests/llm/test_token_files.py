@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,7 +13,8 @@ from zoneflow.llm import token_files as tf
 def test_every_token_is_read_alone(largest):
     ids = np.random.default_rng(4).integers(0, largest, 3000, dtype=np.uint32)
     ids[:3] = 0, largest, 255
-    file = tf.TokenFile(tf.pack_file(ids, np.array([0, 1200, 3000])))
+    file = tf.TokenFile(tf.pack_file(ids, np.array([0, 1200, 3000]), pa.array(["b", None])))
+    assert file.docs().to_pylist() == ["b", None]
     assert (file.ids() == ids).all()
     assert [file[i] for i in range(len(ids))] == ids.tolist()
     assert file.first.tolist() == [0, 1200, 3000]
@@ -24,7 +26,7 @@ def test_files_hold_the_whole_texts_in_order(odd_docs, tokenizers_dir):
     path = f"{tokenizers_dir}/word_bpe_49k.json"
     files = tf.write_token_files(odd_docs, tf.token_folder(odd_docs), path, file_tokens=2000)
     rows = tf.read_token_files(files).orderBy("start").collect()
-    assert files.count() > 1
+    assert files.columns == ["path"] and files.count() > 1
     ids = [-1 if r["doc_id"] is None else r["doc_id"] for r in rows]
     assert ids == sorted(ids)
     assert [r["start"] for r in rows] == np.cumsum([0] + [r["n_tokens"] for r in rows])[:-1].tolist()

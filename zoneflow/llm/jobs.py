@@ -43,7 +43,7 @@ def write_and_read_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token files of all documents in id order, summed up per document from the files read back."""
     docs = read_table(spark, root, "documents")
     files = token_files.write_token_files(docs, token_files.token_folder(docs), _tokenizer("word_bpe_49k.json"))
-    return token_files.read_token_files(files)
+    return token_files.read_token_files(files, docs.schema["doc_id"].dataType.simpleString())
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
