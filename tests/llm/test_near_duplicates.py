@@ -55,6 +55,33 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert_same_rows(found, plain.components(rows, 2, 80))
 
 
+def on_one_template(rng, families, copies):
+    """Families of near copies; all texts share half of their words, in one piece."""
+    template = [f"t{i}" for i in range(60)]
+    texts = []
+    for _ in range(families):
+        own = [f"w{rng.randrange(10**6)}" for _ in range(60)]
+        for _ in range(copies):
+            changed = list(own)
+            changed[rng.randrange(60)] = f"x{rng.randrange(10**6)}"
+            texts.append(" ".join(template + changed))
+    return texts
+
+
+def test_families_on_one_template_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_NODES", 10)
+    rng = random.Random(3)
+    rows = list(enumerate(on_one_template(rng, 25, 4)))
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=2).collect()
+    assert_same_rows(found, plain.components(rows, 2, 80))
+
+
+def test_unlike_nodes_of_a_large_group_are_not_compared(spark):
+    texts = spark.createDataFrame(list(enumerate(on_one_template(random.Random(4), 400, 1))), "node long, text string")
+    group = texts.selectExpr("node", "119L as n", "0L as hub", "node as label", "2 as parts")
+    assert nd._split(group, texts, 2, 80).count() == 0
+
+
 def test_one_document_of_each_group_stays(odd_docs):
     left = nd.without_near_duplicates(odd_docs, shingle=2)
     assert left.columns == odd_docs.columns

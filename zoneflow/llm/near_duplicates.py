@@ -25,6 +25,8 @@ HASHES_PER_HALF = 3
 #: A block of nodes that one task compares with another block.
 BLOCK_NODES = 1000
 BLOCK_SHINGLES = 500_000
+#: How often groups larger than a block are split by their rarer shingles.
+SPLITS = 4
 
 
 def _distinct_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -82,22 +84,24 @@ def _signatures(size: int, half_keys: int, per_half: int):
     return run
 
 
+def _sets_of(ids: pa.Array, texts: pa.Array, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The shingle set of every distinct id, and which of them each row has."""
+    _, first, which = np.unique(ids.to_numpy(), return_index=True, return_inverse=True)
+    out = []
+    for values, begins in _distinct_sets(texts.take(pa.array(first)), size):
+        out += np.split(values, begins[1:-1])
+    return out, which
+
+
 def _similar(size: int, percent: int):
     """Keeps the rows (x, y, text_x, text_y) whose shingle sets are alike enough."""
 
-    def sets_of(ids: pa.Array, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-        _, first, which = np.unique(ids.to_numpy(), return_index=True, return_inverse=True)
-        out = []
-        for values, begins in _distinct_sets(texts.take(pa.array(first)), size):
-            out += np.split(values, begins[1:-1])
-        return out, which
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            left, i = sets_of(batch.column(0), batch.column(2))
-            right, j = sets_of(batch.column(1), batch.column(3))
+            left, i = _sets_of(batch.column(0), batch.column(2), size)
+            right, j = _sets_of(batch.column(1), batch.column(3), size)
             keep = np.zeros(len(batch), bool)
             for k in range(len(batch)):
                 a, b = left[i[k]], right[j[k]]
@@ -110,6 +114,38 @@ def _similar(size: int, percent: int):
     return run
 
 
+def _leading_shingles(own: np.ndarray, hub: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set when those that its hub lacks come first.
+
+    Alike sets have at least ``percent`` of either set in common.  Put in one order, they
+    then share one of the first shingles that are left when all but one of so many are
+    taken away.
+    """
+    at = np.minimum(np.searchsorted(hub, own), len(hub) - 1)
+    in_hub = hub[at] == own
+    needed = -(-percent * len(own) // 100)
+    return np.concatenate([own[~in_hub], own[in_hub]])[: len(own) - needed + 1]
+
+
+def _split_keys(size: int, percent: int):
+    """Turns rows (node, hub, text, hub_text) into one row (node, hub, shingle) per leading shingle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            left, i = _sets_of(batch.column(0), batch.column(2), size)
+            right, j = _sets_of(batch.column(1), batch.column(3), size)
+            step = 1000
+            for at in range(0, len(batch), step):
+                keys = [_leading_shingles(left[i[k]], right[j[k]], percent) for k in range(at, min(at + step, len(batch)))]
+                rows = pa.array(np.repeat(np.arange(at, at + len(keys)), [len(k) for k in keys]))
+                shingle = pa.array(np.concatenate(keys).view(np.int64))
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), shingle], names=["node", "hub", "shingle"])
+
+    return run
+
+
 def _with_common_keys(nodes: DataFrame) -> DataFrame:
     """The nodes with those half keys that another node has too; no other can be part of a shared table key."""
     halves = nodes.select("node", F.explode(F.concat("left_keys", "right_keys")).alias("half"))
@@ -133,28 +169,82 @@ def _hub_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     return full.mapInArrow(_similar(size, percent), "x long, y long")
 
 
-def _links_between_components(members: DataFrame, labels: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between nodes of one hub that lie in different components so far.
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(hub, node, n, label, parts) of hubs whose members lie in different components so far.
 
-    Nodes that share a bucket share its hub, so comparing the members of each hub
-    covers every candidate pair.  A large group is cut into blocks of about
-    BLOCK_NODES nodes, and each pair of blocks is a task group of its own.
+    ``parts`` is the number of blocks of about BLOCK_NODES nodes that the group makes.
     """
     placed = members.join(labels, "node", "left").select("hub", "node", "n", F.coalesce("label", "node").alias("label"))
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_NODES, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    unsettled = (
+    open_hubs = (
         placed.groupBy("hub")
         .agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count(F.lit(1)).alias("size"), parts.alias("parts"))
         .filter("a != b and size > 2")
     )
+    return placed.join(open_hubs.select("hub", "parts"), "hub")
+
+
+def _split(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The members of smaller groups, each with a hub of its own, that still bring all alike nodes together.
+
+    What made a group large is text that its members share with the hub.  Members are dealt
+    out by the shingles that the hub lacks, so unlike ones part, and their number costs rows
+    in proportion.  The old hub was compared with all of them and is left out.
+    """
+    own = groups.filter("node != hub")
+    hub_texts = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
+    full = own.select("node", "hub").join(texts, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
+    keys = full.mapInArrow(_split_keys(size, percent), "node long, hub long, shingle long")
+    placed = saved(keys.withColumn("key", F.xxhash64("hub", "shingle")).select("key", "node"), "split-keys")
+    shared = placed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub != last").select("key", "hub")
+    sizes = own.select("node", "n").distinct()
+    return (
+        placed.join(shared, "key").select("node", "hub").distinct()
+        .join(sizes, "node")
+        .join(sizes.select(F.col("node").alias("hub"), F.col("n").alias("n_hub")), "hub")
+        .select("node", "n", "hub", "n_hub")
+    )
+
+
+def _links_in_blocks(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between nodes of one group that lie in different components so far.
+
+    Each pair of blocks of a group is a task group of its own.
+    """
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     dealt = (
-        placed.join(unsettled.select("hub", "parts"), "hub")
-        .withColumn("part", part)
+        groups.withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("hub", "node", "label", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+        .select("split", "hub", "node", "label", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
-    return dealt.join(texts, "node").groupBy("hub", "low", "high").applyInArrow(_links_in_group(size, percent), "x long, y long")
+    return dealt.join(texts, "node").groupBy("split", "hub", "low", "high").applyInArrow(_links_in_group(size, percent), "x long, y long")
+
+
+def _labels(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, label): the component of every linked node, from the members of each hub.
+
+    Nodes that share a bucket share its hub, so comparing the members of each hub covers
+    every candidate pair.  All are compared with the hub first.  Groups still in several
+    components are then compared in whole if they fit a block, and split if they don't;
+    what SPLITS rounds leave too large is compared block by block.
+    """
+    near_size = 100 * F.least("n", "n_hub") >= percent * F.greatest("n", "n_hub")
+    links, groups = None, None
+    for split in range(SPLITS + 1):
+        pairs = members.filter("node != hub").filter(near_size).select("node", "hub")
+        found = saved(_hub_links(pairs, texts, size, percent), "links")
+        links = found if links is None else links.union(found)
+        labels = connected_components(links, "x", "y")
+        unsettled = saved(_unsettled(members, labels).withColumn("split", F.lit(split)), "unsettled")
+        large = unsettled.filter("parts > 1")
+        last = split == SPLITS or large.isEmpty()
+        ready = unsettled if last else unsettled.filter("parts = 1")
+        groups = ready if groups is None else groups.union(ready)
+        if last:
+            break
+        members = saved(_split(large, texts, size, percent), "hub-members")
+    rest = saved(_links_in_blocks(groups, texts, size, percent), "links")
+    return connected_components(links.union(rest), "x", "y")
 
 
 def _links_in_group(size: int, percent: int):
@@ -203,7 +293,8 @@ def near_duplicates(
     Copies with equal sets become one node, so a group of copies costs one row per
     copy.  In each bucket (a shared table key) every node is first compared with one
     hub; nodes of one hub still in different components are then compared with each
-    other in blocks, so no candidate pair that could join two components is skipped.
+    other, large groups after they were split by the text that the hub lacks, so no
+    candidate pair that could join two components is skipped.
     A pair of similarity s shares no bucket, and is missed unless other documents join it,
     with a chance of about 2 * (1 - s ** hashes_per_half) ** half_keys: 1 in 11,000 for
     pairs at exactly 80 percent, less for closer ones.
@@ -266,12 +357,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
         "hub-members",
     )
     texts = saved(_texts(source, members, nodes), "candidate-texts")
-    near_size = 100 * F.least("n", "n_hub") >= percent * F.greatest("n", "n_hub")
-    pairs = members.filter("node != hub").filter(near_size).select("node", "hub")
-    links = saved(_hub_links(pairs, texts, shingle, percent), "links")
-    labels = connected_components(links, "x", "y")
-    rest = saved(_links_between_components(members, labels, texts, shingle, percent), "links")
-    labels = connected_components(links.union(rest), "x", "y")
+    labels = _labels(members, texts, shingle, percent)
 
     groups = nodes.select("node", "id").join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label"))
     smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
