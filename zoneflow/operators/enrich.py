@@ -146,11 +146,11 @@ def pair_counts(results: DataFrame, bio: DataFrame) -> DataFrame:
     return pairs.groupBy(*SUMMARY_KEYS, *measures).agg(F.sum(_N).alias("pairs"))
 
 
-def averages(counts: DataFrame) -> DataFrame:
-    """One row per group from :func:`pair_counts`: the averages over its pairs, nulls left out."""
+def averages(counts: DataFrame, *others: Column) -> DataFrame:
+    """One row per group from :func:`pair_counts`: ``others``, then the averages over its pairs, nulls left out."""
 
     def mean(name: str) -> Column:
         n = F.when(F.col(name).isNotNull(), F.col("pairs"))
         return (F.sum(F.col(name) * n) / F.sum(n)).alias(f"avg_{name}")
 
-    return counts.groupBy(*SUMMARY_KEYS).agg(*map(mean, MEASURES))
+    return counts.groupBy(*SUMMARY_KEYS).agg(*others, *map(mean, MEASURES))

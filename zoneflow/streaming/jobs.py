@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow import schemas
-from zoneflow.operators import deliveries
+from zoneflow.operators import deliveries, event_sheets
 from zoneflow.session import work_dir
-from zoneflow.sinks.buckets import latest, summary_table
+from zoneflow.sinks.buckets import BucketTable, hashed, latest, summary_table
 from zoneflow.sinks.tables import BatchTable, VersionedTable
 from zoneflow.sources import tables
 from zoneflow.sources import topic as topic_source
-from zoneflow.streaming import monitors, runner, service, summary
+from zoneflow.streaming import late_bios, monitors, runner, service, summary
 
 OUTPUT_TOPIC = "athlete_enriched_summary"
+SHEET_TOPIC = "event_sheets"
 
 
 def message_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -120,6 +121,34 @@ def stream_dedupe_late_copies(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.read_deliveries(table)
 
 
+def run_event_sheets(spark: SparkSession, source: DataFrame, out: str) -> BucketTable:
+    """Keep one sheet per event in a table and publish each new or changed one below ``out``."""
+    sheets = BucketTable(spark, f"{out}/sheets", hashed(["result_id"]))
+    write = runner.fan_out_to(runner.to_topic(f"{out}/topic", SHEET_TOPIC), runner.to_upsert_table(sheets, ["result_id"]))
+    running = event_sheets.RunningSheets(spark, f"{out}/results")
+    runner.run_to_end(source.writeStream.foreachBatch(running.batches(write)), f"{out}/checkpoint")
+    return sheets
+
+
+def stream_event_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """One complete result sheet per event, corrected and published again as results arrive."""
+    return run_event_sheets(spark, message_stream(spark, root), work_dir(spark, "stream_sheets")).read()
+
+
+def run_late_biographies(spark: SparkSession, messages: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    """The summary after all available results and landing lines, with what it keeps below ``out``."""
+    running = late_bios.LateBiographies(spark, out)
+    runner.run_to_end(late_bios.both_streams(messages, lines).writeStream.foreachBatch(running.take_in), f"{out}/checkpoint")
+    return running.summary()
+
+
+def stream_late_biographies(spark: SparkSession, root: str) -> DataFrame:
+    """The running summary over biographies that arrive as landing files while results stream in."""
+    path = runner.stream_source_path(spark, tables.table_path(root, "landing_files"))
+    lines = spark.readStream.schema(schemas.LANDING_LINE).parquet(path)
+    return run_late_biographies(spark, message_stream(spark, root), lines, work_dir(spark, "stream_late_bios"))
+
+
 def stream_static_bio_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Running summary whose biography side is re-read for every micro-batch."""
     out = work_dir(spark, "stream_refresh")
@@ -193,6 +222,3 @@ def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
         f"{out}/checkpoint",
     )
     return counts.read().select("hour", "status", F.col("n").cast("bigint"))
-
-
-
