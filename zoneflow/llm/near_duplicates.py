@@ -197,12 +197,12 @@ def _split(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     keys = full.mapInArrow(_split_keys(size, percent), "node long, hub long, shingle long")
     placed = saved(keys.withColumn("key", F.xxhash64("hub", "shingle")).select("key", "node"), "split-keys")
     shared = placed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub != last").select("key", "hub")
-    sizes = own.select("node", "n").distinct()
+    known = own.select("node", "n", "label").distinct()
     return (
         placed.join(shared, "key").select("node", "hub").distinct()
-        .join(sizes, "node")
-        .join(sizes.select(F.col("node").alias("hub"), F.col("n").alias("n_hub")), "hub")
-        .select("node", "n", "hub", "n_hub")
+        .join(known, "node")
+        .join(known.select(F.col("node").alias("hub"), F.col("n").alias("n_hub"), F.col("label").alias("hub_label")), "hub")
+        .select("node", "n", "hub", "n_hub", (F.col("label") != F.col("hub_label")).alias("apart"))
     )
 
 
@@ -229,12 +229,15 @@ def _labels(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     what SPLITS rounds leave too large is compared block by block.
     """
     near_size = 100 * F.least("n", "n_hub") >= percent * F.greatest("n", "n_hub")
-    links, groups = None, None
+    links, labels, groups = None, None, None
+    members = members.withColumn("apart", F.col("node") != F.col("hub"))
     for split in range(SPLITS + 1):
-        pairs = members.filter("node != hub").filter(near_size).select("node", "hub")
+        pairs = members.filter("apart").filter(near_size).select("node", "hub")
         found = saved(_hub_links(pairs, texts, size, percent), "links")
-        links = found if links is None else links.union(found)
-        labels = connected_components(links, "x", "y")
+        # Later links join two components each, so without any the labels stay.
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = connected_components(links, "x", "y")
         unsettled = saved(_unsettled(members, labels).withColumn("split", F.lit(split)), "unsettled")
         large = unsettled.filter("parts > 1")
         last = split == SPLITS or large.isEmpty()
@@ -244,7 +247,7 @@ def _labels(members: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             break
         members = saved(_split(large, texts, size, percent), "hub-members")
     rest = saved(_links_in_blocks(groups, texts, size, percent), "links")
-    return connected_components(links.union(rest), "x", "y")
+    return labels if rest.isEmpty() else connected_components(links.union(rest), "x", "y")
 
 
 def _links_in_group(size: int, percent: int):
