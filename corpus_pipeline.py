@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose expected grade is too low go."""
+    """Documents that are less likely than not to be rated good go."""
     return graded_quality.without_poor(docs, read_table(spark, sf_dir, "labels"))
 
 
