@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from zoneflow.operators.changes import signed_changes
 from zoneflow.plans import jobs
 from zoneflow.plans import medallion
 from zoneflow.sources import fs, landing, tables
@@ -73,3 +74,9 @@ def test_redelivery_walk_never_gathers_one_partition(spark, sf):
         assert "SinglePartition" not in p
     # Copies are reduced per (value, time) before their first exchange.
     assert "partial_min" in plan(drop_redelivered(messages))
+
+
+def test_changes_of_a_table_are_not_sent_to_the_driver(spark):
+    rows = spark.createDataFrame([(1, "a", 0, 1)], "athlete_id long, sex string, upload_no long, line_no long")
+    p = plan(signed_changes(rows, rows, ["athlete_id"]))
+    assert "SortMergeJoin" in p and "Broadcast" not in p
