@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from zoneflow.operators import quality
 from zoneflow.operators.changes import signed_changes
 from zoneflow.plans import jobs
 from zoneflow.plans import medallion
@@ -80,3 +81,10 @@ def test_changes_of_a_table_are_not_sent_to_the_driver(spark):
     rows = spark.createDataFrame([(1, "a", 0, 1)], "athlete_id long, sex string, upload_no long, line_no long")
     p = plan(signed_changes(rows, rows, ["athlete_id"]))
     assert "SortMergeJoin" in p and "Broadcast" not in p
+
+
+def test_equal_rows_meet_before_they_are_compared(spark, sf):
+    results = tables.results(spark, sf)
+    for df in (quality.dedupe_rows(results),):
+        before_exchange = plan(df).rpartition("Exchange")[2]
+        assert "Scan parquet" in before_exchange and "Aggregate" not in before_exchange

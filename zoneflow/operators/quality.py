@@ -26,9 +26,18 @@ def filter_usable_bios(bio: DataFrame, name: str = "bio_quality") -> tuple[DataF
     return observed.filter(F.col("_kept") == 1).drop("_kept"), obs
 
 
+def _equal_rows_together(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows in one partition.
+
+    Rows move before they are compared.  Otherwise every reading task would first keep the
+    distinct rows of its whole input in memory, and compressed files hold very many.
+    """
+    return df.repartition(*df.columns)
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row; nulls compare equal to nulls."""
-    return df.dropDuplicates()
+    return _equal_rows_together(df).dropDuplicates()
 
 
 def dedupe_with_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
