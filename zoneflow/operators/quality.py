@@ -42,7 +42,7 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
 
 def dedupe_with_copies(df: DataFrame, copies: str = "copies") -> DataFrame:
     """One row per distinct row with the number of input rows behind it."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    return _equal_rows_together(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
 
 
 def dedupe_after_clean(df: DataFrame) -> DataFrame:
