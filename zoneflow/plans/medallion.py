@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from zoneflow import schemas
 from zoneflow.functions.text import clean_columns
 from zoneflow.operators.enrich import grouped_means, with_timestamp
+from zoneflow.operators.quality import dedupe_rows
 from zoneflow.sinks import zones
 from zoneflow.sources import fs, landing
 
@@ -66,7 +67,7 @@ def clean_and_dedupe(df: DataFrame, name: str) -> tuple[DataFrame, Observation,
     """Clean every text column and keep one copy of each distinct row, counting both sides."""
     before, after = Observation(f"{name}_before"), Observation(f"{name}_after")
     cleaned = clean_columns(df).observe(before, F.count(F.lit(1)).alias("rows"))
-    distinct = cleaned.dropDuplicates().observe(after, F.count(F.lit(1)).alias("rows"))
+    distinct = dedupe_rows(cleaned).observe(after, F.count(F.lit(1)).alias("rows"))
     return distinct, before, after
 
 
