@@ -8,8 +8,10 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from zoneflow.operators.model import medal_model
 from zoneflow.plans import jobs
 from zoneflow.streaming import jobs as stream_jobs
 from zoneflow.operators.redelivery import drop_redelivered
@@ -149,6 +151,22 @@ def test_medal_model_scores_every_result(spark, sf, results_pd):
     assert all(0.0 <= p <= 1.0 for p in probs)
 
 
+def test_medal_model_reads_each_biography_once(spark, scratch):
+    # Made up for this test.
+    bios = spark.range(20).selectExpr("id as athlete_id", "if(id % 2 = 0, 'Male', 'Female') as sex", "string(160 + id) as height", "string(60 + id) as weight")
+    results = spark.range(60).selectExpr("id as result_id", "id % 20 as athlete_id", "'Judo' as sport", "if(id % 3 = 0, 'Gold', null) as medal")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(height):
+        reads.add(1)
+        return height
+
+    scored = medal_model(results, bios.withColumn("height", counted("height")), scratch)
+    assert len(scored.collect()) == 60
+    assert reads.value == 20
+
+
 def test_sample_rows_are_input_rows(spark, sf):
     sample = [tuple(r) for r in jobs.sample_rows(spark, sf).collect()]
     assert len(sample) == 5

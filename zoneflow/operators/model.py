@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from zoneflow.functions.numbers import is_finite, to_number
 from zoneflow.operators.enrich import KEY
 from zoneflow.operators.medals import medal_kind
+from zoneflow.operators.quality import dedupe_rows
+from zoneflow.sinks.interim import saved
 
 
 # Category standing for a missing sport or sex.
@@ -20,7 +22,7 @@ MISSING = "(missing)"
 
 def athlete_features(bio: DataFrame) -> DataFrame:
     """One row per athlete: mean finite height and weight over its distinct records, and its sex."""
-    b = bio.filter(F.col(KEY).isNotNull()).dropDuplicates().select(
+    b = dedupe_rows(bio.filter(F.col(KEY).isNotNull())).select(
         KEY, "sex", to_number("height").alias("h"), to_number("weight").alias("w")
     )
     return b.groupBy(KEY).agg(
@@ -38,13 +40,16 @@ def medal_model(results: DataFrame, bio: DataFrame, model_path: str, max_iter: i
     the mean.  The fitted pipeline is saved to ``model_path`` and scoring uses
     the model read back from there.  Output: the result row, its label and
     the medal probability.
+
+    Every training step reads all results, so they are joined with the biographies once and saved.
     """
-    data = (
+    joined = (
         results.join(athlete_features(bio), KEY, "left")
         .withColumn("label", medal_kind().isNotNull().cast("double"))
         .withColumn("sport_key", F.coalesce("sport", F.lit(MISSING)))
         .withColumn("sex_key", F.coalesce("sex", F.lit(MISSING)))
     )
+    data = saved(joined, "medal-data")
     stages = [
         StringIndexer(inputCols=["sport_key", "sex_key"], outputCols=["sport_ix", "sex_ix"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["sport_ix", "sex_ix"], outputCols=["sport_vec", "sex_vec"], handleInvalid="keep"),
