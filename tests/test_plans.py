@@ -85,6 +85,7 @@ def test_changes_of_a_table_are_not_sent_to_the_driver(spark):
 
 def test_equal_rows_meet_before_they_are_compared(spark, sf):
     results = tables.results(spark, sf)
-    for df in (quality.dedupe_rows(results), quality.dedupe_after_clean(results), medallion.clean_and_dedupe(results, "results")[0]):
+    silver = [medallion.clean_and_dedupe(rows, name)[0] for rows, name in ((results, "results"), (tables.bios(spark, sf), "bios"))]
+    for df in (quality.dedupe_rows(results), quality.dedupe_after_clean(results), *silver):
         before_exchange = plan(df).rpartition("Exchange")[2]
         assert "Scan parquet" in before_exchange and "Aggregate" not in before_exchange
