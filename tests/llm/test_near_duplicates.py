@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm import plain
@@ -93,3 +94,26 @@ def test_one_document_of_each_group_stays(odd_docs):
 def test_no_rows(odd_docs):
     assert nd.near_duplicates(odd_docs.limit(0)).collect() == []
     assert nd.without_near_duplicates(odd_docs.limit(0)).collect() == []
+
+
+def test_near_copies_join_few_groups(spark):
+    texts = family(random.Random(5), 400, 4)
+    signs = nd._signatures(2, nd.HALF_KEYS, nd.HASHES_PER_HALF)
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "id long, text string, text_key long")
+    columns = "id long, text_key long, n long, node long, left_keys array<long>, right_keys array<long>"
+    nodes = nd._with_common_keys(docs.mapInArrow(signs, columns).dropDuplicates(["node"])).cache()
+    labels = nodes.select("node", F.lit(nodes.agg(F.min("node")).first()[0]).alias("label"))
+    assert nd._open_groups(nodes, labels).count() == 0
+    # The node still apart makes one group with all others.
+    apart = nodes.agg(F.max("node")).first()[0]
+    labels = labels.filter(F.col("node") != apart)
+    assert nd._open_groups(nodes, labels).count() == nodes.count()
+
+
+def test_copies_with_own_changes_part_by_rare_shingles(spark):
+    rng = random.Random(6)
+    base = [f"v{i}" for i in range(100)]
+    texts = [" ".join(f"x{rng.randrange(10**9)}" if i % 7 == k % 7 else w for i, w in enumerate(base)) for k in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    group = table.selectExpr("node", "99L as n", "0L as hub", "node as label", "2 as parts")
+    assert nd._split(group, table, 2, 80).count() == 0

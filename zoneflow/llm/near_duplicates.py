@@ -10,10 +10,11 @@ when the full shingle sets reach the threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.words import mix, shingles, word_blocks
@@ -27,6 +28,8 @@ BLOCK_NODES = 1000
 BLOCK_SHINGLES = 500_000
 #: How often groups larger than a block are split by their rarer shingles.
 SPLITS = 4
+#: Nodes of a group that tell which shingles are frequent in it.
+ORDER_NODES = 100
 
 
 def _distinct_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -114,51 +117,91 @@ def _similar(size: int, percent: int):
     return run
 
 
-def _leading_shingles(own: np.ndarray, hub: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set when those that its hub lacks come first.
+def _frequent_shingles(size: int):
+    """One row (hub, shingles, counts) with the shingles that several rows (hub, text) of a group have."""
+
+    def run(group: pa.Table) -> pa.Table:
+        values = np.concatenate([v for v, _ in _distinct_sets(group["text"].combine_chunks(), size)])
+        shingles_, counts = np.unique(values, return_counts=True)
+        several = counts > 1
+        lists = [pa.array([part[several].view(np.int64)], pa.list_(pa.int64())) for part in (shingles_, counts)]
+        return pa.table([group["hub"][:1], *lists], names=["hub", "shingles", "counts"])
+
+    return run
+
+
+def _leading_shingles(own: np.ndarray, frequent: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set when the rarer ones of its group come first.
 
     Alike sets have at least ``percent`` of either set in common.  Put in one order, they
     then share one of the first shingles that are left when all but one of so many are
-    taken away.
+    taken away.  That holds for any order, so ``counts`` may come from a part of the group.
     """
-    at = np.minimum(np.searchsorted(hub, own), len(hub) - 1)
-    in_hub = hub[at] == own
+    seen = np.zeros(len(own), np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)
+        seen = np.where(frequent[at] == own, counts[at], 0)
     needed = -(-percent * len(own) // 100)
-    return np.concatenate([own[~in_hub], own[in_hub]])[: len(own) - needed + 1]
+    return own[np.lexsort((own, seen))][: len(own) - needed + 1]
 
 
 def _split_keys(size: int, percent: int):
-    """Turns rows (node, hub, text, hub_text) into one row (node, hub, shingle) per leading shingle."""
+    """Turns rows (node, hub, label, text, shingles, counts) into one row (node, hub, label, shingle) per leading shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            left, i = _sets_of(batch.column(0), batch.column(2), size)
-            right, j = _sets_of(batch.column(1), batch.column(3), size)
+            sets, i = _sets_of(batch.column(0), batch.column(3), size)
+            _, first, j = np.unique(batch.column(1).to_numpy(), return_index=True, return_inverse=True)
+            frequent, counts = ([batch.column(c)[int(k)].values.to_numpy() for k in first] for c in (4, 5))
+            frequent = [f.view(np.uint64) for f in frequent]
             step = 1000
             for at in range(0, len(batch), step):
-                keys = [_leading_shingles(left[i[k]], right[j[k]], percent) for k in range(at, min(at + step, len(batch)))]
+                keys = [_leading_shingles(sets[i[k]], frequent[j[k]], counts[j[k]], percent) for k in range(at, min(at + step, len(batch)))]
                 rows = pa.array(np.repeat(np.arange(at, at + len(keys)), [len(k) for k in keys]))
                 shingle = pa.array(np.concatenate(keys).view(np.int64))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), shingle], names=["node", "hub", "shingle"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in range(3)), shingle], names=["node", "hub", "label", "shingle"])
 
     return run
 
 
 def _with_common_keys(nodes: DataFrame) -> DataFrame:
-    """The nodes with those half keys that another node has too; no other can be part of a shared table key."""
+    """The nodes with those half keys that another node has too; no other can be part of a shared table key.
+
+    ``first_keys`` are the keys of a few tables, one for each half key of a side.
+    """
     halves = nodes.select("node", F.explode(F.concat("left_keys", "right_keys")).alias("half"))
     common = halves.groupBy("half").agg(F.count(F.lit(1)).alias("nodes")).filter("nodes > 1").select("half")
     kept = halves.join(common, "half").groupBy("node").agg(F.collect_list("half").alias("common"))
     only = lambda side: F.array_intersect(side, "common").alias(side)
-    return nodes.join(kept, "node").select("node", "n", only("left_keys"), only("right_keys"))
+    first = F.zip_with("left_keys", "right_keys", lambda a, b: F.xxhash64(a, b)).alias("first_keys")
+    return nodes.join(kept, "node").select("node", "n", first, only("left_keys"), only("right_keys")).filter("size(left_keys) > 0 and size(right_keys) > 0")
+
+
+def _first_pairs(nodes: DataFrame) -> DataFrame:
+    """(node, hub): for each node the one to compare it with first, which leads most of its first buckets."""
+    keys = nodes.select("node", F.explode("first_keys").alias("key"))
+    hubs = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub != last").select("key", "hub")
+    led = keys.join(hubs, "key").filter("node != hub")
+    return led.groupBy("node").agg(F.mode("hub", True).alias("hub"))
 
 
-def _table_keys(nodes: DataFrame) -> DataFrame:
-    """Every node under each pair of its half keys."""
+def _open_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """(node, n, hub, n_hub, apart): groups that hold all nodes that share a table key but no component so far.
+
+    Components are matched by their keys, not nodes, so many near copies count once for
+    each key.  Those that share a key form a group with the smallest of them, whose
+    smallest node is the hub.  Large components have small labels, so few groups hold them.
+    """
+    placed = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     pairs = F.flatten(F.transform("left_keys", lambda a: F.transform("right_keys", lambda b: F.xxhash64(a, b))))
-    return nodes.select("node", "n", F.explode(pairs).alias("key"))
+    keys = placed.select("label", F.explode(pairs).alias("key")).distinct().repartition("key")
+    least = keys.groupBy("key").agg(F.min("label").alias("hub"), F.max("label").alias("last")).filter("hub != last").select("key", "hub")
+    groups = keys.join(least, "key").select("label", "hub").distinct()
+    hubs = nodes.select(F.col("node").alias("hub"), F.col("n").alias("n_hub"))
+    members = placed.select("node", "n", "label").join(groups, "label").join(hubs, "hub")
+    return members.select("node", "n", "hub", "n_hub", (F.col("label") != F.col("hub")).alias("apart"))
 
 
 def _hub_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -187,19 +230,22 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
 def _split(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The members of smaller groups, each with a hub of its own, that still bring all alike nodes together.
 
-    What made a group large is text that its members share with the hub.  Members are dealt
-    out by the shingles that the hub lacks, so unlike ones part, and their number costs rows
-    in proportion.  The old hub was compared with all of them and is left out.
+    What made a group large is text that its members share.  Members are dealt out by
+    their shingles that are rarest in the group, so unlike ones part, and their number
+    costs rows in proportion.  Shingles that only one component has bring nothing together.
+    The old hub was compared with all of them and is left out.
     """
-    own = groups.filter("node != hub")
-    hub_texts = texts.select(F.col("node").alias("hub"), F.col("text").alias("hub_text"))
-    full = own.select("node", "hub").join(texts, "node").join(hub_texts, "hub").select("node", "hub", "text", "hub_text")
-    keys = full.mapInArrow(_split_keys(size, percent), "node long, hub long, shingle long")
-    placed = saved(keys.withColumn("key", F.xxhash64("hub", "shingle")).select("key", "node"), "split-keys")
-    shared = placed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub != last").select("key", "hub")
+    own = groups.filter("node != hub").select("node", "n", "hub", "label")
+    rank = F.row_number().over(Window.partitionBy("hub").orderBy("node"))
+    some = own.select("hub", "node", rank.alias("rank")).filter(F.col("rank") <= ORDER_NODES).join(texts, "node")
+    frequent = some.select("hub", "text").groupBy("hub").applyInArrow(_frequent_shingles(size), "hub long, shingles array<long>, counts array<long>")
+    full = own.join(texts, "node").join(frequent, "hub").select("node", "hub", "label", "text", "shingles", "counts")
+    keys = full.mapInArrow(_split_keys(size, percent), "node long, hub long, label long, shingle long")
+    placed = saved(keys.select(F.xxhash64("hub", "shingle").alias("key"), "node", "label"), "split-keys")
+    ends = placed.groupBy("key").agg(F.min("node").alias("hub"), F.min("label").alias("a"), F.max("label").alias("b"))
     known = own.select("node", "n", "label").distinct()
     return (
-        placed.join(shared, "key").select("node", "hub").distinct()
+        placed.join(ends.filter("a != b").select("key", "hub"), "key").select("node", "hub").distinct()
         .join(known, "node")
         .join(known.select(F.col("node").alias("hub"), F.col("n").alias("n_hub"), F.col("label").alias("hub_label")), "hub")
         .select("node", "n", "hub", "n_hub", (F.col("label") != F.col("hub_label")).alias("apart"))
@@ -220,33 +266,40 @@ def _links_in_blocks(groups: DataFrame, texts: DataFrame, size: int, percent: in
     return dealt.join(texts, "node").groupBy("split", "hub", "low", "high").applyInArrow(_links_in_group(size, percent), "x long, y long")
 
 
-def _labels(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(node, label): the component of every linked node, from the members of each hub.
+def _labels(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(node, label): the component of every linked node, from nodes with their half keys.
 
-    Nodes that share a bucket share its hub, so comparing the members of each hub covers
-    every candidate pair.  All are compared with the hub first.  Groups still in several
-    components are then compared in whole if they fit a block, and split if they don't;
-    what SPLITS rounds leave too large is compared block by block.
+    Each node is compared with one other first, which joins most near copies.  Nodes that
+    share a table key and are still apart then form groups, and all are compared with the
+    hub of theirs.  Groups still in several components are compared in whole if they fit a
+    block, and split if they don't.  Those that splitting does not make cheaper, and what
+    SPLITS rounds leave too large, are compared block by block.
     """
     near_size = 100 * F.least("n", "n_hub") >= percent * F.greatest("n", "n_hub")
-    links, labels, groups = None, None, None
-    members = members.withColumn("apart", F.col("node") != F.col("hub"))
+    links = saved(_hub_links(_first_pairs(nodes), texts, size, percent), "links")
+    labels = connected_components(links, "x", "y")
+    members = saved(_open_groups(nodes, labels), "hub-members")
+    groups, large, cost = [], None, None
     for split in range(SPLITS + 1):
         pairs = members.filter("apart").filter(near_size).select("node", "hub")
         found = saved(_hub_links(pairs, texts, size, percent), "links")
         # Later links join two components each, so without any the labels stay.
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
+        if not found.isEmpty():
+            links = links.union(found)
             labels = connected_components(links, "x", "y")
         unsettled = saved(_unsettled(members, labels).withColumn("split", F.lit(split)), "unsettled")
-        large = unsettled.filter("parts > 1")
-        last = split == SPLITS or large.isEmpty()
-        ready = unsettled if last else unsettled.filter("parts = 1")
-        groups = ready if groups is None else groups.union(ready)
-        if last:
+        # Each row meets ``parts`` blocks.
+        every, above = unsettled.agg(F.sum("parts"), F.sum(F.when(F.col("parts") > 1, F.col("parts")))).first()
+        if large is not None and (every or 0) >= cost:
+            groups.append(large)
             break
+        if not above or split == SPLITS:
+            groups.append(unsettled)
+            break
+        groups.append(unsettled.filter("parts = 1"))
+        large, cost = unsettled.filter("parts > 1"), above
         members = saved(_split(large, texts, size, percent), "hub-members")
-    rest = saved(_links_in_blocks(groups, texts, size, percent), "links")
+    rest = saved(_links_in_blocks(reduce(DataFrame.union, groups), texts, size, percent), "links")
     return labels if rest.isEmpty() else connected_components(links.union(rest), "x", "y")
 
 
@@ -294,9 +347,9 @@ def near_duplicates(
     ``component_id`` is the smallest id of the group and ``kept`` marks that row.
 
     Copies with equal sets become one node, so a group of copies costs one row per
-    copy.  In each bucket (a shared table key) every node is first compared with one
+    copy.  Nodes that share a bucket (a table key) are first compared with one
     hub; nodes of one hub still in different components are then compared with each
-    other, large groups after they were split by the text that the hub lacks, so no
+    other, large groups after they were split by their rarer shingles, so no
     candidate pair that could join two components is skipped.
     A pair of similarity s shares no bucket, and is missed unless other documents join it,
     with a chance of about 2 * (1 - s ** hashes_per_half) ** half_keys: 1 in 11,000 for
@@ -340,7 +393,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
         ),
         "signatures",
     )
-    nodes = (
+    nodes = saved(
         signs.filter("set_id is not null")
         .groupBy(F.col("set_id").alias("node"))
         .agg(
@@ -349,18 +402,12 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
             F.first("left_keys").alias("left_keys"),
             F.first("right_keys").alias("right_keys"),
         )
-        .select("node", "example.id", "example.text_key", "n", "left_keys", "right_keys")
-    )
-    keys = _table_keys(saved(_with_common_keys(nodes), "common-keys"))
-    hubs = keys.groupBy("key").agg(F.min(F.struct("node", "n")).alias("hub"), F.max("node").alias("last")).filter("hub.node != last")
-    members = saved(
-        keys.join(hubs.select("key", "hub"), "key")
-        .select("node", "n", F.col("hub.node").alias("hub"), F.col("hub.n").alias("n_hub"))
-        .distinct(),
-        "hub-members",
+        .select("node", "example.id", "example.text_key", "n", "left_keys", "right_keys"),
+        "nodes",
     )
-    texts = saved(_texts(source, members, nodes), "candidate-texts")
-    labels = _labels(members, texts, shingle, percent)
+    candidates = saved(_with_common_keys(nodes), "common-keys")
+    texts = saved(_texts(source, candidates, nodes), "candidate-texts")
+    labels = _labels(candidates, texts, shingle, percent)
 
     groups = nodes.select("node", "id").join(labels, "node", "left").select("node", "id", F.coalesce("label", "node").alias("label"))
     smallest = groups.groupBy("label").agg(F.min("id").alias("component_id"))
@@ -374,8 +421,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, percent:
     )
 
 
-def _texts(source: DataFrame, members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _texts(source: DataFrame, candidates: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, text) of the candidates, one text for each node."""
-    wanted = nodes.select("node", F.col("id").alias("_id"), F.col("text_key").alias("_key")).join(members.select("node").distinct(), "node", "left_semi")
+    wanted = nodes.select("node", F.col("id").alias("_id"), F.col("text_key").alias("_key")).join(candidates, "node", "left_semi")
     same = (F.col("text_key") == F.col("_key")) & F.col("id").eqNullSafe(F.col("_id"))
     return source.join(wanted, same).select("node", "text").dropDuplicates(["node"])

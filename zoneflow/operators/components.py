@@ -26,10 +26,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(joined.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most and those have none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("v", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 or up = 1 and down = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Columns (node, label): the smallest reachable id for every id named in ``edges``.
 
-    Alternates two steps until nothing changes: every node links its larger
+    Alternates two steps until every component is a star: every node links its larger
     neighbours to its smallest neighbour, then its smaller neighbours and itself
     likewise.  Chains shorten by a constant factor each time, so the number of
     steps grows with the logarithm of the longest chain.  A hub is never gathered:
@@ -41,12 +48,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     stars = saved(
         ends.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
     )
-    state = None
-    while True:
-        now = stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
-        if now == state or now[0] == 0:
-            break
-        state = now
+    while not _all_stars(stars):
         stars = saved(_small_star(_large_star(stars)), "links")
     labels = stars.select(F.col("u").alias("node"), F.col("v").alias("label"))
     return nodes.withColumnRenamed("a", "node").join(labels, "node", "left").select(
