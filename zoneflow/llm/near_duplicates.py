@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.words import mix, shingles, word_blocks
-from zoneflow.operators.components import connected_components
+from zoneflow.operators.components import smallest_reachable
 from zoneflow.sinks.interim import saved
 
 HALF_KEYS = 14
@@ -253,7 +253,7 @@ def _split(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 
 
 def _links_in_blocks(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links between nodes of one group that lie in different components so far.
+    """Links between the components so far, by their labels, that have alike nodes in one group.
 
     Each pair of blocks of a group is a task group of its own.
     """
@@ -267,7 +267,7 @@ def _links_in_blocks(groups: DataFrame, texts: DataFrame, size: int, percent: in
 
 
 def _labels(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(node, label): the component of every linked node, from nodes with their half keys.
+    """(node, label): the component of every linked node but its smallest, from nodes with their half keys.
 
     Each node is compared with one other first, which joins most near copies.  Nodes that
     share a table key and are still apart then form groups, and all are compared with the
@@ -277,7 +277,7 @@ def _labels(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     """
     near_size = 100 * F.least("n", "n_hub") >= percent * F.greatest("n", "n_hub")
     links = saved(_hub_links(_first_pairs(nodes), texts, size, percent), "links")
-    labels = connected_components(links, "x", "y")
+    labels = smallest_reachable(links, "x", "y")
     members = saved(_open_groups(nodes, labels), "hub-members")
     groups, large, cost = [], None, None
     for split in range(SPLITS + 1):
@@ -285,8 +285,7 @@ def _labels(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
         found = saved(_hub_links(pairs, texts, size, percent), "links")
         # Later links join two components each, so without any the labels stay.
         if not found.isEmpty():
-            links = links.union(found)
-            labels = connected_components(links, "x", "y")
+            labels = smallest_reachable(labels.union(found), "node", "label")
         unsettled = saved(_unsettled(members, labels).withColumn("split", F.lit(split)), "unsettled")
         # Each row meets ``parts`` blocks.
         every, above = unsettled.agg(F.sum("parts"), F.sum(F.when(F.col("parts") > 1, F.col("parts")))).first()
@@ -300,33 +299,33 @@ def _labels(nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
         large, cost = unsettled.filter("parts > 1"), above
         members = saved(_split(large, texts, size, percent), "hub-members")
     rest = saved(_links_in_blocks(reduce(DataFrame.union, groups), texts, size, percent), "links")
-    return labels if rest.isEmpty() else connected_components(links.union(rest), "x", "y")
+    return labels if rest.isEmpty() else smallest_reachable(labels.union(rest), "node", "label")
 
 
 def _links_in_group(size: int, percent: int):
     def run(group: pa.Table) -> pa.Table:
-        nodes, labels = group["node"].to_numpy(), group["label"].to_numpy()
+        labels = group["label"].to_numpy()
         parts = list(_distinct_sets(group["text"], size))
         values = np.concatenate([p[0] for p in parts])
         lengths = np.concatenate([np.diff(p[1]) for p in parts])
         _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
-        owner = np.repeat(np.arange(len(nodes)), lengths)
+        owner = np.repeat(np.arange(len(labels)), lengths)
         shared = counts[which] > 1
         column = (np.cumsum(counts > 1) - 1)[which[shared]]
         owner = owner[shared]
         order = np.argsort(column, kind="stable")
         column, owner = column[order], owner[order]
-        common = np.zeros((len(nodes), len(nodes)), np.float32)
+        common = np.zeros((len(labels), len(labels)), np.float32)
         width = 4096
         for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
             a, b = np.searchsorted(column, [at, at + width])
-            has = np.zeros((len(nodes), width), np.float32)
+            has = np.zeros((len(labels), width), np.float32)
             has[owner[a:b], column[a:b] - at] = 1
             common += has @ has.T
         union = lengths[:, None] + lengths[None, :] - common
         x, y = np.nonzero((100 * common >= percent * union) & (labels[:, None] < labels[None, :]))
-        _, one = np.unique(np.stack([labels[x], labels[y]]), axis=1, return_index=True)
-        return pa.table({"x": nodes[x[one]], "y": nodes[y[one]]})
+        joined = np.unique(np.stack([labels[x], labels[y]]), axis=1)
+        return pa.table({"x": joined[0], "y": joined[1]})
 
     return run
 

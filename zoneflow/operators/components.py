@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.sinks.interim import saved
 
 
-def _towards_smallest(pairs: DataFrame) -> DataFrame:
-    """Each row (u, v) with the smallest of u and all its v; the minimum is reduced before the join."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("_v")).select("u", F.least("u", "_v").alias("m"))
-    return pairs.join(least, "u")
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links every node and its smaller neighbours to the smallest of them; rows never get more."""
+    by_size = Window.partitionBy("u").orderBy("v")
+    ranked = edges.select("u", "v", F.first("v").over(by_size).alias("m"), F.row_number().over(by_size).alias("rank"))
+    return ranked.select(F.when(F.col("rank") == 1, F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v")).filter("u != v")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    moved = _towards_smallest(both).filter(F.col("v") > F.col("u"))
-    return moved.select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    joined = _towards_smallest(edges)
-    moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v")
-    return moved.union(joined.select("u", F.col("m").alias("v"))).distinct()
+    """Links every node's larger neighbours to its smallest one; the minima are reduced before the join."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "v")
+    return edges.join(least, "v", "left").select("u", F.coalesce("m", "v").alias("v")).distinct()
 
 
 def _all_stars(edges: DataFrame) -> bool:
@@ -33,24 +28,28 @@ def _all_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up > 1 or up = 1 and down = 1").isEmpty()
 
 
+def smallest_reachable(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Columns (node, label): the smallest reachable id for every id that reaches a smaller one.
+
+    Alternates two steps until every component is a star: every node links its smaller
+    neighbours and itself to the smallest of them, then its larger neighbours likewise.
+    Chains shorten by a constant factor each time, so the number of steps grows with the
+    logarithm of the longest chain.  The result can stand for ``edges`` when more are added:
+    edges between its stars then mostly take a single round.
+    """
+    ends = edges.filter(F.col(left) != F.col(right))
+    stars = ends.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+    while True:
+        stars = saved(_large_star(_small_star(stars)), "links")
+        if _all_stars(stars):
+            return stars.select(F.col("u").alias("node"), F.col("v").alias("label"))
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Columns (node, label): the smallest reachable id for every id named in ``edges``.
 
-    Alternates two steps until every component is a star: every node links its larger
-    neighbours to its smallest neighbour, then its smaller neighbours and itself
-    likewise.  Chains shorten by a constant factor each time, so the number of
-    steps grows with the logarithm of the longest chain.  A hub is never gathered:
-    only minima and edge rows move.  Ids may be any ordered type; edges with a
-    null end are left out.
+    Ids may be any ordered type; edges with a null end are left out.
     """
     ends = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).filter("a is not null and b is not null")
-    nodes = ends.select("a").union(ends.select("b")).distinct()
-    stars = saved(
-        ends.filter("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
-    )
-    while not _all_stars(stars):
-        stars = saved(_small_star(_large_star(stars)), "links")
-    labels = stars.select(F.col("u").alias("node"), F.col("v").alias("label"))
-    return nodes.withColumnRenamed("a", "node").join(labels, "node", "left").select(
-        "node", F.coalesce("label", "node").alias("label")
-    )
+    nodes = ends.select(F.col("a").alias("node")).union(ends.select("b")).distinct()
+    return nodes.join(smallest_reachable(ends, "a", "b"), "node", "left").select("node", F.coalesce("label", "node").alias("label"))
